@@ -21,7 +21,7 @@ def json_type(v: Column, path: str = "$") -> Column:
     """The JSON type of the value at ``path``: ``OBJECT<...>``, ``ARRAY<...>``,
     ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN``, ``VOID`` for an
     explicit null, or NULL when the key is absent or the text did not parse."""
-    return F.schema_of_variant(F.variant_get(v, path) if path != "$" else v)
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant") if path != "$" else v)
 
 
 def is_object(v: Column, path: str = "$") -> Column:
@@ -34,7 +34,7 @@ def is_array(v: Column, path: str = "$") -> Column:
 
 def has_key(v: Column, key: str) -> Column:
     """True when the object holds ``key``, even with an explicit null value."""
-    return F.variant_get(v, f"$.{key}").isNotNull()
+    return F.try_variant_get(v, f"$.{key}", "variant").isNotNull()
 
 
 def is_text_or_number(v: Column, key: str) -> Column:

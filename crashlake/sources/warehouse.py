@@ -56,8 +56,12 @@ class Warehouse:
         fs = p.getFileSystem(jsc.hadoopConfiguration())
         return fs.exists(p)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The stored table; pass its ``schema`` when it may still be empty."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by=None) -> None:
         """Replace the whole table."""
