@@ -51,6 +51,15 @@ STATUS = (
 
 _TIE = ", ".join(f"{c} NULLS FIRST" for c in RECORD_FIELDS[1:])
 
+# Projection from the 28 raw text columns plus ``event_ts`` to the typed incident.
+TYPED_COLUMNS = f"""collision_id, {_key('incident', 'collision_id')} AS incident_id, event_ts,
+         CAST(event_ts AS DATE) AS crash_date, crash_time,
+         {_unknown('borough')} AS borough, NULLIF(zip_code, '') AS zip_code,
+         {_unknown('on_street_name')} AS on_street_name, {_unknown('off_street_name')} AS off_street_name,
+         {_unknown('cross_street_name')} AS cross_street_name,
+         {_packed(VEHICLE_SLOTS)} AS vehicle_types, {_packed(FACTOR_SLOTS)} AS contributing_factors,
+         {', '.join(f'{_count(c)} AS {c}' for c in COUNT_FIELDS)}"""
+
 # Typed incidents of the bulk landing, as a CTE named ``incidents`` (with lineage).
 INCIDENTS_CTE = f"""
 typed_records AS (SELECT *, {EVENT_TS} AS event_ts FROM crash_records),
@@ -60,13 +69,7 @@ kept_records AS (
           ORDER BY landed_at, {_TIE}, source_file NULLS FIRST) = 1
 ),
 incidents AS (
-  SELECT collision_id, {_key('incident', 'collision_id')} AS incident_id, event_ts,
-         CAST(event_ts AS DATE) AS crash_date, crash_time,
-         {_unknown('borough')} AS borough, NULLIF(zip_code, '') AS zip_code,
-         {_unknown('on_street_name')} AS on_street_name, {_unknown('off_street_name')} AS off_street_name,
-         {_unknown('cross_street_name')} AS cross_street_name,
-         {_packed(VEHICLE_SLOTS)} AS vehicle_types, {_packed(FACTOR_SLOTS)} AS contributing_factors,
-         {', '.join(f'{_count(c)} AS {c}' for c in COUNT_FIELDS)},
+  SELECT {TYPED_COLUMNS},
          landed_at, source_file
   FROM kept_records
 )"""
