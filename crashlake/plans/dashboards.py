@@ -75,3 +75,11 @@ def factor_peak_times(spark: SparkSession, data_dir: str, interval: str = "1m",
 
 def factor_trend_matrix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return D.factor_trend_matrix(incidents(spark, data_dir), as_of)
+
+
+def answer_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged dashboard request with its endpoint's JSON result."""
+    from crashlake.operators.requests import answer_requests
+    from crashlake.sources.tables import read_dashboard_requests
+
+    return answer_requests(incidents(spark, data_dir), read_dashboard_requests(spark, data_dir))

@@ -234,3 +234,22 @@ SELECT collision_id, CAST(unnest(range(1, n + 1)) AS INTEGER) AS position,
   vehicle_types[unnest(range(1, n + 1))] AS vehicle_type,
   contributing_factors[unnest(range(1, n + 1))] AS factor_description
 FROM n WHERE n > 0"""
+
+BACKFILL_CRASH_RECORDS_SQL = f"""WITH judged AS (SELECT *, {STATUS} AS status FROM crash_records),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY collision_id, status
+                               ORDER BY landed_at, {_TIE}, source_file NULLS FIRST) AS rn
+  FROM judged)
+SELECT source_file, collision_id,
+  CASE WHEN status <> 'admitted' THEN status WHEN rn = 1 THEN 'loaded' ELSE 'duplicate' END AS outcome
+FROM ranked"""
+
+REFRESH_SUMMARIES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for table, sql in [
+        ("mv_incidents_by_borough_month", INCIDENTS_BY_BOROUGH_MONTH_SQL),
+        ("mv_top_streets_by_injuries", TOP_STREETS_BY_INJURIES_SQL),
+        ("mv_vehicle_type_incidents", VEHICLE_TYPE_INCIDENTS_SQL),
+        ("mv_incidents_by_borough_hour", INCIDENTS_BY_BOROUGH_HOUR_SQL),
+    ]
+)

@@ -74,9 +74,14 @@ def stored_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("incidents").drop("crash_year", "crash_month")
 
 
-def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_summaries(spark: SparkSession, data_dir: str, reload: bool = True) -> DataFrame:
     """Rebuild the four summary tables from the stored incidents and report the
-    row count now stored in each."""
+    row count now stored in each. With ``reload`` (the default) the incidents
+    table is first reloaded from the landing, so the summaries never reflect a
+    table left by an older load; pass ``reload=False`` to refresh from what is
+    stored."""
+    if reload:
+        backfill_crash_records(spark, data_dir).count()
     inc = stored_incidents(spark, data_dir)
     wh = Warehouse.for_dataset(spark, data_dir)
     rows = []
