@@ -72,9 +72,7 @@ def unwrap_envelopes(posts: DataFrame) -> DataFrame:
     """One row per carried record (position from 1, record as JSON text with
     sorted keys), or one ``bad_envelope`` row with NULL position and record."""
     env = envelopes(posts)
-    good = env.where(F.col("records").isNotNull()).select(
-        "post_id", F.posexplode("records").alias("pos", "rec")
-    ).select(
+    good = env.select("post_id", F.posexplode("records").alias("pos", "rec")).select(
         "post_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         canonical(F.col("rec")).alias("record"),
@@ -91,15 +89,16 @@ def unwrap_envelopes(posts: DataFrame) -> DataFrame:
 
 def accepted_records(posts: DataFrame) -> DataFrame:
     """Records of accepted posts as VARIANT, with post_id, received_at and position."""
-    env = envelopes(posts).where(F.col("status") == "accepted")
+    env = envelopes(posts)
+    accepted = F.when(F.col("status") == "accepted", F.col("records"))
     return env.select(
-        "post_id", "received_at", F.posexplode("records").alias("pos", "rec")
+        "post_id", "received_at", F.posexplode(accepted).alias("pos", "rec")
     ).select("post_id", "received_at", (F.col("pos") + 1).cast("int").alias("position"), "rec")
 
 
 def carried_records(posts: DataFrame) -> DataFrame:
     """Every record of a well-formed envelope, accepted or not, as VARIANT."""
-    env = envelopes(posts).where(F.col("records").isNotNull())
+    env = envelopes(posts)
     return env.select("post_id", F.posexplode("records").alias("pos", "rec")).select(
         "post_id", (F.col("pos") + 1).cast("int").alias("position"), "rec"
     )

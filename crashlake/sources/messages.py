@@ -35,25 +35,41 @@ def _list_ok(v: Column, key: str) -> Column:
     return t.isNull() | (t == "VOID") | t.isin(*STRING_LIST_TYPES)
 
 
-def with_decoded(topic: DataFrame) -> DataFrame:
-    """Topic rows with ``_decodes`` (bool), ``_text`` and the 22 typed fields."""
-    text = F.col("msg_value").cast("string")
-    v = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    ok = is_object(F.col("_v"))
+def _decoded_struct(v: Column) -> Column:
+    """All checks and fields of one parsed message, as one struct."""
+    ok = is_object(v)
     for k in COUNT_FIELDS:
-        ok = ok & _count_ok(F.col("_v"), k)
+        ok = ok & _count_ok(v, k)
     for k in MESSAGE_ARRAY_FIELDS:
-        ok = ok & _list_ok(F.col("_v"), k)
-    fields = {}
+        ok = ok & _list_ok(v, k)
+    fields = []
     for k in MESSAGE_FIELDS:
         if k in MESSAGE_ARRAY_FIELDS:
-            fields[k] = F.try_variant_get(F.col("_v"), f"$.{k}", "array<string>")
+            fields.append(F.try_variant_get(v, f"$.{k}", "array<string>").alias(k))
         elif k in COUNT_FIELDS:
-            fields[k] = F.try_variant_get(F.col("_v"), f"$.{k}", "int")
+            fields.append(F.try_variant_get(v, f"$.{k}", "int").alias(k))
         else:
-            fields[k] = F.try_variant_get(F.col("_v"), f"$.{k}", "string")
-    staged = topic.withColumns({"_text": text, "_v": v}).withColumn("_decodes", F.coalesce(ok, F.lit(False)))
-    return staged.withColumns(fields).withColumn("event_ts", event_time("crash_date", "crash_time"))
+            fields.append(F.try_variant_get(v, f"$.{k}", "string").alias(k))
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("_decodes"), *fields)
+
+
+def with_decoded(topic: DataFrame) -> DataFrame:
+    """Topic rows with ``_decodes`` (bool), ``_text`` and the 22 typed fields.
+
+    The message is parsed once in a projection, and all checks and fields are
+    built from that column inside a one-row ``explode``. The generator stops a
+    filter on ``_decodes`` from being pushed below it, where the optimizer
+    would substitute the parse into every check and parse the same text
+    dozens of times.
+    """
+    text = F.col("msg_value").cast("string")
+    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    staged = topic.select("*", text.alias("_text"), parsed.alias("_v")).select(
+        *topic.columns, "_text", F.explode(F.array(_decoded_struct(F.col("_v")))).alias("_d")
+    )
+    return staged.select(
+        *topic.columns, "_text", *[F.col(f"_d.{k}").alias(k) for k in ["_decodes"] + MESSAGE_FIELDS]
+    ).withColumn("event_ts", event_time("crash_date", "crash_time"))
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:

@@ -26,11 +26,14 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of a good page: page_id, fetched_at, position,
     record_json and the 28 raw record fields as text."""
-    good = classify_pages(pages).where(F.col("page_status") == "ok")
-    exploded = good.select(
+    # No filter ahead of the explode: a page that is not good has a NULL record
+    # list and yields no rows, and the body is parsed once.
+    classified = classify_pages(pages)
+    records = F.when(F.col("page_status") == "ok", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+    exploded = classified.select(
         "page_id",
         "fetched_at",
-        F.posexplode(F.try_variant_get(F.col("_v"), "$", "array<variant>")).alias("pos", "rec"),
+        F.posexplode(records).alias("pos", "rec"),
     )
     return exploded.select(
         "page_id",
