@@ -74,6 +74,25 @@ def stored_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("incidents").drop("crash_year", "crash_month")
 
 
+def incidents_since(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Stored incidents with a crash date on or after ``since`` (all when None).
+
+    The table is partitioned by crash year and month, so the bound becomes a
+    partition filter and only the months that can hold matching incidents are
+    read. The table is loaded from the landing when it does not exist yet.
+    """
+    inc = Warehouse.for_dataset(spark, data_dir)
+    if not inc.exists("incidents"):
+        backfill_crash_records(spark, data_dir).count()
+    df = inc.read("incidents")
+    if since is not None:
+        y, m = since.year, since.month
+        df = df.where(
+            (F.col("crash_year") > y) | ((F.col("crash_year") == y) & (F.col("crash_month") >= m))
+        ).where(F.col("crash_date") >= F.lit(since))
+    return df.drop("crash_year", "crash_month")
+
+
 def refresh_summaries(spark: SparkSession, data_dir: str, reload: bool = True) -> DataFrame:
     """Rebuild the four summary tables from the stored incidents and report the
     row count now stored in each. With ``reload`` (the default) the incidents

@@ -96,3 +96,13 @@ def test_landing_scan_prunes_columns(spark, small_dir):
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<collision_id:string,on_street_name:string,source_file:string>" in scan
     assert "PushedFilters: [IsNotNull(on_street_name), Not(EqualTo(on_street_name,))]" in scan
+
+
+def test_dashboards_from_the_store_prune_partitions(spark, small_dir):
+    for as_of in ("2025-06-30", "2024-01-03"):
+        for job in (dashboards.kpi_board, dashboards.factor_board, dashboards.factor_trend_matrix,
+                    dashboards.top_factor_of_week, dashboards.factor_peak_times):
+            stored = job(spark, small_dir, as_of=as_of, from_store=True)
+            assert spark_rows(stored) == spark_rows(job(spark, small_dir, as_of=as_of)), job.__name__
+    plan = dashboards.kpi_board(spark, small_dir, from_store=True)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "crash_year" in plan
