@@ -343,3 +343,52 @@ def factor_trend_matrix(incidents: DataFrame, as_of) -> DataFrame:
     return grid.join(counts, ["interval", "factor", "bucket"], "left").select(
         "interval", "factor", "bucket", F.coalesce("n", F.lit(0)).cast("bigint").alias("accident_count")
     )
+
+
+PARTIES = ["pedestrians", "cyclist", "motorist"]
+
+
+def party_casualties_by_month(incidents: DataFrame) -> DataFrame:
+    """Persons injured and killed per month, split into pedestrians, cyclists and
+    motorists, from the first month to the last with empty months as zero."""
+    measures = [f"number_of_{p}_{k}" for p in PARTIES for k in ("injured", "killed")]
+    monthly = incidents.groupBy(F.trunc("crash_date", "month").alias("bucket")).agg(
+        *[F.sum(m).alias(m) for m in measures]
+    )
+    bounds = monthly.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
+    calendar = _month_calendar(bounds, "lo", "hi")
+    return calendar.join(monthly, "bucket", "left").select(
+        "bucket",
+        *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m.replace("number_of_", "")) for m in measures],
+    )
+
+
+def borough_overview(incidents: DataFrame) -> DataFrame:
+    """Per borough and month: incidents, persons injured and killed (0 when
+    nothing to add), and the leading contributing factor with its incident
+    count (each incident counted once per distinct factor; ties go to the
+    smaller name; NULL when no incident names a factor)."""
+    keys = [F.col("borough"), F.trunc("crash_date", "month").alias("bucket")]
+    base = incidents.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.coalesce(F.sum("number_of_persons_injured"), F.lit(0)).cast("bigint").alias("total_injured"),
+        F.coalesce(F.sum("number_of_persons_killed"), F.lit(0)).cast("bigint").alias("total_killed"),
+    )
+    per_factor = (
+        incidents.select(*keys, F.explode(F.array_distinct("contributing_factors")).alias("factor_name"))
+        .where(F.col("factor_name").isNotNull())
+        .groupBy("borough", "bucket", "factor_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    top = per_factor.groupBy("borough", "bucket").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), "factor_name")).alias("t")
+    )
+    return base.join(top, ["borough", "bucket"], "left").select(
+        "borough",
+        "bucket",
+        "incidents",
+        "total_injured",
+        "total_killed",
+        F.col("t.factor_name").alias("top_factor"),
+        (-F.col("t.neg")).cast("bigint").alias("top_factor_count"),
+    )

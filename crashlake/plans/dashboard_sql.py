@@ -166,3 +166,25 @@ FACTOR_BOARD_SQL = factor_board_sql(DEFAULT_AS_OF)
 FACTOR_TREND_SQL = factor_trend_sql("1y", "passing", DEFAULT_AS_OF)
 FACTOR_PEAK_TIMES_SQL = factor_peak_times_sql("1m", "passing", DEFAULT_AS_OF)
 FACTOR_TREND_MATRIX_SQL = factor_trend_matrix_sql(DEFAULT_AS_OF)
+
+_PARTY = [f"number_of_{p}_{k}" for p in ("pedestrians", "cyclist", "motorist") for k in ("injured", "killed")]
+
+PARTY_CASUALTIES_BY_MONTH_SQL = f"""WITH {INCIDENTS_CTE},
+monthly AS (SELECT CAST(date_trunc('month', crash_date) AS DATE) AS bucket,
+                   {', '.join(f'sum({m}) AS {m}' for m in _PARTY)} FROM incidents GROUP BY ALL),
+cal AS (SELECT CAST(unnest(generate_series(min(bucket), max(bucket), INTERVAL 1 MONTH)) AS DATE) AS bucket FROM monthly)
+SELECT cal.bucket, {', '.join(f"CAST(coalesce({m}, 0) AS BIGINT) AS {m.replace('number_of_', '')}" for m in _PARTY)}
+FROM cal LEFT JOIN monthly USING (bucket)"""
+
+BOROUGH_OVERVIEW_SQL = f"""WITH {INCIDENTS_CTE},
+base AS (SELECT borough, CAST(date_trunc('month', crash_date) AS DATE) AS bucket, count(*) AS incidents,
+                coalesce(sum(number_of_persons_injured), 0) AS total_injured,
+                coalesce(sum(number_of_persons_killed), 0) AS total_killed
+         FROM incidents GROUP BY ALL),
+f AS (SELECT borough, CAST(date_trunc('month', crash_date) AS DATE) AS bucket,
+             unnest(list_distinct(contributing_factors)) AS factor_name FROM incidents),
+fc AS (SELECT borough, bucket, factor_name, count(*) AS n FROM f WHERE factor_name IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM fc QUALIFY row_number() OVER (PARTITION BY borough, bucket ORDER BY n DESC, factor_name) = 1)
+SELECT base.borough, base.bucket, CAST(incidents AS BIGINT) AS incidents, CAST(total_injured AS BIGINT) AS total_injured,
+  CAST(total_killed AS BIGINT) AS total_killed, factor_name AS top_factor, CAST(n AS BIGINT) AS top_factor_count
+FROM base LEFT JOIN top USING (borough, bucket)"""

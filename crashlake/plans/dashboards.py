@@ -132,3 +132,11 @@ def answer_dashboard_requests(spark: SparkSession, data_dir: str, from_store=Fal
     from crashlake.sources.tables import read_dashboard_requests
 
     return answer_requests(incidents(spark, data_dir, None, from_store), read_dashboard_requests(spark, data_dir))
+
+
+def party_casualties_by_month(spark: SparkSession, data_dir: str, from_store=False) -> DataFrame:
+    return D.party_casualties_by_month(incidents(spark, data_dir, None, from_store))
+
+
+def borough_overview(spark: SparkSession, data_dir: str, from_store=False) -> DataFrame:
+    return D.borough_overview(incidents(spark, data_dir, None, from_store))

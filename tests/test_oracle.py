@@ -43,6 +43,8 @@ CASES = {
     "factor_trend": (dashboards.factor_trend, dashboard_sql.FACTOR_TREND_SQL),
     "factor_peak_times": (dashboards.factor_peak_times, dashboard_sql.FACTOR_PEAK_TIMES_SQL),
     "factor_trend_matrix": (dashboards.factor_trend_matrix, dashboard_sql.FACTOR_TREND_MATRIX_SQL),
+    "party_casualties_by_month": (dashboards.party_casualties_by_month, dashboard_sql.PARTY_CASUALTIES_BY_MONTH_SQL),
+    "borough_overview": (dashboards.borough_overview, dashboard_sql.BOROUGH_OVERVIEW_SQL),
     "ingest_api_pages": (ingest.ingest_api_pages, ingest_sql.INGEST_API_PAGES_SQL),
     "flatten_incidents": (ingest.flatten_incidents, ingest_sql.FLATTEN_INCIDENTS_SQL),
     "poll_page_overlap": (ingest.poll_page_overlap, ingest_sql.POLL_PAGE_OVERLAP_SQL),
