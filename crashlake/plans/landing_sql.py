@@ -253,3 +253,20 @@ REFRESH_SUMMARIES_SQL = " UNION ALL ".join(
         ("mv_incidents_by_borough_hour", INCIDENTS_BY_BOROUGH_HOUR_SQL),
     ]
 )
+
+PUBLISH_INCIDENT_MESSAGES_SQL = f"""WITH {INCIDENTS_CTE}
+SELECT incident_id, CAST(to_json(struct_pack(
+  incident_id := incident_id,
+  timestamp := strftime(event_ts, '%Y-%m-%dT%H:%M:00Z'),
+  crash_date := strftime(crash_date, '%Y-%m-%d'),
+  crash_time := crash_time,
+  location_id := {_key('location', 'borough', 'zip_code', 'on_street_name', 'cross_street_name', 'off_street_name')},
+  borough := borough, zip_code := zip_code, on_street_name := on_street_name,
+  off_street_name := off_street_name, cross_street_name := cross_street_name,
+  vehicle_type_id := CASE WHEN len(vehicle_types) > 0 THEN {_key('vehicle', 'vehicle_types[1]', '1')} END,
+  vehicle_types := vehicle_types,
+  cont_factors_id := CASE WHEN len(contributing_factors) > 0 THEN {_key('factor', 'contributing_factors[1]', '1')} END,
+  contributing_factors := contributing_factors,
+  {', '.join(f'{c} := {c}' for c in COUNT_FIELDS)}
+)) AS VARCHAR) AS value
+FROM incidents"""
