@@ -320,9 +320,8 @@ def unify_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         casualty_count("number_of_persons_injured").alias("number_of_persons_injured"),
         casualty_count("number_of_persons_killed").alias("number_of_persons_killed"),
     )
-    wh = Warehouse.for_dataset(spark, data_dir)
-    wh.overwrite(unified, "unified_incidents")
-    return wh.read("unified_incidents")
+    Warehouse.for_dataset(spark, data_dir).overwrite(unified, "unified_incidents")
+    return unified
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

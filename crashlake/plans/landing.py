@@ -136,9 +136,11 @@ def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_summary(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
-    wh = Warehouse.for_dataset(spark, data_dir)
-    wh.overwrite(df, table)
-    return wh.read(table)
+    """Replace the stored summary and return the summary itself. The returned
+    frame does not read the stored files, so a later job replacing the table
+    cannot pull them from under it."""
+    Warehouse.for_dataset(spark, data_dir).overwrite(df, table)
+    return df
 
 
 def incidents_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,14 +103,11 @@ def refresh_summaries(spark: SparkSession, data_dir: str, reload: bool = True) -
         backfill_crash_records(spark, data_dir).count()
     inc = stored_incidents(spark, data_dir)
     wh = Warehouse.for_dataset(spark, data_dir)
-    rows = []
+    counts = []
     for table, df in build_summaries(inc).items():
         wh.overwrite(df, table)
-        rows.append(wh.read(table).select(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        counts.append((table, wh.read(table).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +126,10 @@ def dim_contributing_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.dim_contributing_factor(incidents(spark, data_dir))
 
 
-def build_star(spark: SparkSession, data_dir: str) -> Warehouse:
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four dimensions and the fact (partitioned by crash year and
-    month) from one normalisation of the landing, which is checkpointed so the
-    five writes do not repeat it."""
+    month) from one normalisation of the landing, checkpointed so the five
+    writes do not repeat it. Returns the checkpointed incidents."""
     wh = Warehouse.for_dataset(spark, data_dir)
     inc = incidents(spark, data_dir).checkpoint()
     wh.overwrite(W.dim_date(inc), "dim_date")
@@ -141,22 +138,25 @@ def build_star(spark: SparkSession, data_dir: str) -> Warehouse:
     wh.overwrite(W.dim_contributing_factor(inc), "dim_contributing_factor")
     fact = crash_partitions(W.fact_incidents(inc), "date_id")
     wh.overwrite(fact, "fact_incidents", partition_by=["crash_year", "crash_month"])
-    return wh
+    return inc
 
 
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = build_star(spark, data_dir)
-    return wh.read("fact_incidents").drop("crash_year", "crash_month")
+    """Write the star schema and return the fact rows."""
+    return W.fact_incidents(build_star(spark, data_dir))
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = build_star(spark, data_dir)
+    """Write the star schema and return the fact joined with its dimensions.
+    The dimensions are rebuilt from the same checkpointed incidents the writes
+    used, so the result never reads files a later load may replace."""
+    inc = build_star(spark, data_dir)
     return _join_star(
-        wh.read("fact_incidents").drop("crash_year", "crash_month"),
-        wh.read("dim_date"),
-        wh.read("dim_location"),
-        wh.read("dim_vehicle"),
-        wh.read("dim_contributing_factor"),
+        W.fact_incidents(inc),
+        W.dim_date(inc),
+        W.dim_location(inc),
+        W.dim_vehicle(inc),
+        W.dim_contributing_factor(inc),
     )
 
 
