@@ -218,8 +218,11 @@ def _factor_chart_answers(params: DataFrame, factor_hourly: DataFrame) -> DataFr
 def answer_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request with its status ('ok', 'invalid_period', 'missing_factor'
     or 'unknown_endpoint') and its answer as JSON text (NULL unless 'ok')."""
-    params = requests.select(*PARAMS).distinct().withColumn("pkey", parameter_key())
-    hourly, factor_hourly = _pre_aggregates(incidents)
+    params = requests.select(*PARAMS).distinct().withColumn("pkey", parameter_key()).checkpoint()
+    # The pre-aggregates are bounded by calendar x hours x factors; storing them
+    # once (in the session's checkpoint folder) lets every answer family read
+    # them instead of re-deriving them from the incidents.
+    hourly, factor_hourly = (df.checkpoint() for df in _pre_aggregates(incidents))
     answers = (
         _kpi_answers(params, hourly)
         .unionByName(_series_answers(params, hourly))
