@@ -20,6 +20,8 @@ failure, or on restart from the checkpoint) rewrites the same rows:
   simply add to old groups and nothing expires.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,9 +159,18 @@ class StarSchemaBatch:
                 W.dim_contributing_factor(new), ["factor_description", "factor_position"]
             ),
         }
-        for name, (rows, keys) in dims.items():
-            if name in self.outputs or "fact_incidents" in self.outputs:
-                self._write_batch(self._new_values(rows, name, keys, batch_id), name, batch_id)
+        wanted = [
+            (name, rows, keys)
+            for name, (rows, keys) in dims.items()
+            if name in self.outputs or "fact_incidents" in self.outputs
+        ]
+        # The dimension writes are independent Spark jobs; submitting them
+        # together lets the scheduler fill idle executors. All finish before
+        # the fact is written.
+        self._together(
+            [lambda n=n, r=r, k=k: self._write_batch(self._new_values(r, n, k, batch_id), n, batch_id)
+             for n, r, k in wanted]
+        )
         if "fact_incidents" in self.outputs:
             fact = new.select(
                 "incident_id",
@@ -172,12 +183,23 @@ class StarSchemaBatch:
             )
             self._write_batch(fact, "fact_incidents", batch_id)
 
-        for name in SUMMARY_STATE:
-            if name not in self.outputs:
-                continue
-            state = self._state(name, batch_id, _summary_delta(name, new))
-            table = S.rank_streets(state) if name == "mv_top_streets_by_injuries" else state
-            self.wh.overwrite(table.select(*TB.SUMMARY_TABLES[name].fieldNames()), name)
+        self._together(
+            [lambda n=n: self._refresh_summary(n, new, batch_id) for n in SUMMARY_STATE if n in self.outputs]
+        )
+
+    def _refresh_summary(self, name: str, new: DataFrame, batch_id: int) -> None:
+        state = self._state(name, batch_id, _summary_delta(name, new))
+        table = S.rank_streets(state) if name == "mv_top_streets_by_injuries" else state
+        self.wh.overwrite(table.select(*TB.SUMMARY_TABLES[name].fieldNames()), name)
+
+    @staticmethod
+    def _together(jobs) -> None:
+        """Run independent writes concurrently and re-raise the first failure."""
+        if not jobs:
+            return
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            for future in [pool.submit(job) for job in jobs]:
+                future.result()
 
 
 def run_star_schema_stream(stream: DataFrame, warehouse: Warehouse, checkpoint: str,
