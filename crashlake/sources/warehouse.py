@@ -64,8 +64,15 @@ class Warehouse:
         return reader.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by=None) -> None:
-        """Replace the whole table."""
-        writer = df.write.mode("overwrite")
+        """Replace the whole table.
+
+        A partitioned write is first rebalanced on its partition columns:
+        adaptive execution then sizes the write tasks from the measured data,
+        splitting a hot partition (one month holding a third of the rows)
+        across tasks and merging small ones, instead of writing many small
+        files per task or one huge file for the hot partition.
+        """
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
