@@ -7,7 +7,7 @@ from crashlake.operators import star as W
 from crashlake.operators import summaries as S
 from crashlake.operators.normalize import admit_records, normalize_incidents
 
-from .fixtures import FTC, PTC, golden_landing
+from .fixtures import PTC, golden_landing
 
 AS_OF = "2024-03-31"
 
