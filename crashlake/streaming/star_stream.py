@@ -113,9 +113,20 @@ class StarSchemaBatch:
         return self.wh.read(name, TB.BATCH_TABLES[name]).where(F.col("batch_id") == batch_id)
 
     def _new_values(self, df: DataFrame, name: str, keys, batch_id: int) -> DataFrame:
+        """Rows of ``df`` whose key no earlier batch stored.
+
+        The stored keys are first narrowed to those the batch holds with a
+        ``left_semi`` join, whose small right side (one micro-batch of keys)
+        the planner can broadcast, so history is scanned but never shuffled.
+        The anti-join then runs between the batch and that small set. (An
+        anti-join straight against history would have to shuffle every stored
+        key each batch, since the big side of an anti-join cannot be the
+        broadcast one.)
+        """
+        batch_keys = df.select(*keys).distinct()
         stored = self._earlier(name, batch_id).select(*keys)
-        cond = [df[k].eqNullSafe(stored[k]) for k in keys]
-        return df.join(stored, cond, "left_anti")
+        seen = stored.join(batch_keys, [stored[k].eqNullSafe(batch_keys[k]) for k in keys], "left_semi")
+        return df.join(seen, [df[k].eqNullSafe(seen[k]) for k in keys], "left_anti")
 
     def _state(self, name: str, batch_id: int, delta: DataFrame) -> DataFrame:
         keys, measures = SUMMARY_STATE[name]
