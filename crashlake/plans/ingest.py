@@ -43,8 +43,10 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_api_pages(spark, data_dir)
     wh = Warehouse.for_dataset(spark, data_dir)
     wh.overwrite(P.page_quarantine(pages).drop("body"), "quarantine_api_pages")
-    recs = P.page_records(pages)
-    wh.overwrite(recs.drop("rec"), "poll_records")
+    # The split records are stored once; the incidents are built from the
+    # stored copy, so page bodies are parsed by this write only.
+    wh.overwrite(P.page_records(pages).drop("rec"), "poll_records")
+    recs = wh.read("poll_records")
     first = _earliest(_admitted(recs), ["fetched_at", "page_id", "position"])
     typed = first.select(*N.typed_incident_columns(), F.col("page_id").alias("first_page_id"))
     wh.append_new_keys(typed, "poll_incidents", ["collision_id"])
