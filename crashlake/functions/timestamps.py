@@ -17,22 +17,16 @@ def event_time(crash_date, crash_time) -> Column:
     """``TIMESTAMP_NTZ`` of the first 10 characters of the date plus the time.
 
     NULL when either text is NULL, does not have the expected shape, or does not
-    name a real date and time (``2023-02-30``, ``24:00``, ``25:61``). The fields
-    are assembled with ``try_make_timestamp_ntz``, so the result never depends on
-    the session time zone and a bad value never raises under ANSI mode.
+    name a real date and time (``2023-02-30``, ``24:00``, ``25:61``). Once the
+    shapes are checked, ``yyyy-MM-dd H:mm`` text is cast to ``timestamp_ntz``
+    with ``try_cast``: a zoneless wall-clock value, so the session time zone
+    never matters and an impossible date or time gives NULL instead of failing
+    the job under ANSI mode.
     """
     d = _as_column(crash_date)
     t = _as_column(crash_time)
-    time_parts = F.split(t, ":")
-    built = F.try_make_timestamp_ntz(
-        F.substring(d, 1, 4).cast("int"),
-        F.substring(d, 6, 2).cast("int"),
-        F.substring(d, 9, 2).cast("int"),
-        time_parts.getItem(0).cast("int"),
-        time_parts.getItem(1).cast("int"),
-        F.lit(0),
-    )
-    return F.when(d.rlike(DATE_SHAPE) & t.rlike(TIME_SHAPE), built)
+    text = F.concat(F.substring(d, 1, 10), F.lit(" "), t)
+    return F.when(d.rlike(DATE_SHAPE) & t.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def message_timestamp(event_ts) -> Column:

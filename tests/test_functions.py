@@ -82,3 +82,46 @@ def test_surrogate_keys(spark):
     first = [r.k for r in items.select(first_item_key("vehicle", "v").alias("k")).collect()]
     same = spark.range(1).select(surrogate_key("vehicle", F.lit("Sedan"), F.lit(1)).alias("k")).first().k
     assert first == [same, None]
+
+
+def _rule(d, t):
+    """The crash-time rule written out in plain Python."""
+    import re
+
+    if d is None or t is None:
+        return None
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}(T.*)?", d, flags=re.S) or not re.fullmatch(r"\d{1,2}:\d{2}", t):
+        return None
+    try:
+        return dt.datetime(int(d[:4]), int(d[5:7]), int(d[8:10]), *map(int, t.split(":")))
+    except ValueError:
+        return None
+
+
+def test_event_time_matches_the_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    digit = st.sampled_from("0123456789")
+    dates = st.one_of(
+        st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["", "T00:00:00.000", "T", "X", " "]))
+        .map(lambda x: f"{x[0]:04d}-{x[1]:02d}-{x[2]:02d}{x[3]}"),
+        st.text(alphabet="0123456789-T:/ ", max_size=14),
+    )
+    times = st.one_of(
+        st.tuples(st.integers(0, 30), st.integers(0, 70), st.sampled_from(["", ":00", " ", "\n"]))
+        .map(lambda x: f"{x[0]}:{x[1]:02d}{x[2]}"),
+        st.lists(digit, min_size=1, max_size=2).map("".join).map(lambda h: h + ":5"),
+        st.text(alphabet="0123456789:. ", max_size=6),
+    )
+    cases = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(dates, times)
+    def collect(d, t):
+        cases.append((d, t))
+
+    collect()
+    df = spark.createDataFrame(cases, "d string, t string")
+    got = [r.ts for r in df.select(event_time("d", "t").alias("ts")).collect()]
+    assert got == [_rule(d, t) for d, t in cases]
