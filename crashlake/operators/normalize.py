@@ -25,7 +25,6 @@ from crashlake.functions.keys import first_item_key
 from crashlake.schemas import (
     COUNT_FIELDS,
     FACTOR_SLOTS,
-    INCIDENT_COLUMNS,
     LOCATION_TEXT,
     RECORD_FIELDS,
     VEHICLE_SLOTS,
@@ -141,7 +140,3 @@ def assign_incident_keys(incidents: DataFrame) -> DataFrame:
         first_item_key("vehicle", "vehicle_types").alias("vehicle_type_id"),
         first_item_key("factor", "contributing_factors").alias("cont_factors_id"),
     )
-
-
-def incident_columns(df: DataFrame) -> DataFrame:
-    return df.select(*INCIDENT_COLUMNS)

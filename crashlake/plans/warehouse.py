@@ -8,7 +8,7 @@ from crashlake.functions import event_time
 from crashlake.operators import normalize as N
 from crashlake.operators import star as W
 from crashlake.operators.joins import join_star as _join_star
-from crashlake.operators.summaries import SUMMARY_TABLES, build_summaries
+from crashlake.operators.summaries import build_summaries
 from crashlake.plans.landing import incidents
 from crashlake.schemas import RECORD_FIELDS
 from crashlake.sources.tables import read_landing
@@ -46,11 +46,12 @@ def backfill_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
     inc = crash_partitions(loaded.select(*N.typed_incident_columns()))
     wh.overwrite(inc, "incidents", partition_by=["crash_year", "crash_month"])
     refused = versions.where(F.col("status") != N.ADMITTED)
+    copies = F.col("copies").cast("int")
     wh.overwrite(
         refused.select(
-            *RECORD_FIELDS, "source_file", "landed_at", F.col("status").alias("reason"),
-            F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"),
-        ).drop("_copy"),
+            *RECORD_FIELDS, "source_file", "landed_at",
+            F.explode(F.array_repeat(F.col("status"), copies)).alias("reason"),
+        ),
         "quarantine_crash_records",
     )
 
@@ -173,14 +174,6 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return create_missing_tables(wh)
 
 
-__all__ = [
-    "SUMMARY_TABLES",
-    "backfill_crash_records",
-    "build_star",
-    "refresh_summaries",
-]
-
-
 def merge_incident_batch(wh: Warehouse, batch: DataFrame, table: str = "incidents") -> DataFrame:
     """Append a batch of typed incidents to a stored incidents table, skipping
     collisions already stored (a stored collision keeps its stored row even if
