@@ -21,6 +21,8 @@ def test_backfill_twice_leaves_the_same_tables(spark, small_dir):
     assert spark_rows(wh.read("quarantine_crash_records")) == q1
     raw = read_landing(spark, small_dir)
     assert len(first) == raw.count()
+    refused = [o for _, _, o in first if o in ("missing_date_or_time", "bad_timestamp")]
+    assert len(q1) == len(refused)
     outcomes = {}
     for _, cid, outcome in first:
         outcomes.setdefault(cid, []).append(outcome)
