@@ -60,25 +60,47 @@ def _tile_frame(incidents: DataFrame, as_of) -> DataFrame:
     )
 
 
-def kpi_totals(incidents: DataFrame, as_of) -> DataFrame:
-    """One row with current and past incident, injured and killed totals."""
+def hourly_tiles(incidents: DataFrame, as_of) -> DataFrame:
+    """Incidents, injured and killed per (period, hour of day), for the current
+    month to date and the whole previous month: at most 48 rows, from which
+    every general-page tile is derived."""
     t = _tile_frame(incidents, as_of)
-    cur = F.col("is_current")
+    return t.groupBy("is_current", F.hour("event_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("number_of_persons_injured").alias("injured"),
+        F.sum("number_of_persons_killed").alias("killed"),
+    )
+
 
-    def total(c, when_cur):
-        cond = cur if when_cur else ~cur
+def _totals(hourly: DataFrame) -> DataFrame:
+    def total(c, current):
+        cond = F.col("is_current") if current else ~F.col("is_current")
         return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0)).cast("bigint")
 
-    return t.agg(
-        F.count_if(cur).cast("bigint").alias("accidents_current"),
-        F.count_if(~cur).cast("bigint").alias("accidents_past"),
-        total("number_of_persons_injured", True).alias("injured_current"),
-        total("number_of_persons_injured", False).alias("injured_past"),
-        total("number_of_persons_killed", True).alias("killed_current"),
-        total("number_of_persons_killed", False).alias("killed_past"),
+    return hourly.agg(
+        *[
+            total(c, cur).alias(f"{name}_{'current' if cur else 'past'}")
+            for name, c in (("accidents", "n"), ("injured", "injured"), ("killed", "killed"))
+            for cur in (True, False)
+        ]
+    )
+
+
+def _peak(hourly: DataFrame) -> DataFrame:
+    best = hourly.groupBy("is_current").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("hour"))).alias("b")
+    )
+    return best.agg(
+        F.max(F.when(F.col("is_current"), F.col("b.hour"))).cast("int").alias("current"),
+        F.max(F.when(~F.col("is_current"), F.col("b.hour"))).cast("int").alias("past"),
     )
 
 
+def kpi_totals(incidents: DataFrame, as_of) -> DataFrame:
+    """One row with current and past incident, injured and killed totals."""
+    return _totals(hourly_tiles(incidents, as_of))
+
+
 def kpi_tile(incidents: DataFrame, as_of, kpi: str) -> DataFrame:
     return kpi_totals(incidents, as_of).select(
         F.col(f"{kpi}_current").alias("current"), F.col(f"{kpi}_past").alias("past")
@@ -88,17 +110,7 @@ def kpi_tile(incidents: DataFrame, as_of, kpi: str) -> DataFrame:
 def kpi_peak_time(incidents: DataFrame, as_of) -> DataFrame:
     """Hour of day with the most incidents in each period; the earlier hour wins
     a tie; NULL for an empty period."""
-    t = _tile_frame(incidents, as_of)
-    per_hour = t.groupBy("is_current", F.hour("event_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    best = per_hour.groupBy("is_current").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("hour"))).alias("b")
-    )
-    return best.agg(
-        F.max(F.when(F.col("is_current"), F.col("b.hour"))).cast("int").alias("current"),
-        F.max(F.when(~F.col("is_current"), F.col("b.hour"))).cast("int").alias("past"),
-    )
+    return _peak(hourly_tiles(incidents, as_of))
 
 
 def pct_change(current: Column, past: Column) -> Column:
@@ -116,9 +128,7 @@ def direction(current: Column, past: Column) -> Column:
     ).otherwise(F.lit("down"))
 
 
-def kpi_change(incidents: DataFrame, as_of) -> DataFrame:
-    """One row per numeric tile with its percentage change and direction."""
-    totals = kpi_totals(incidents, as_of)
+def _changes(totals: DataFrame) -> DataFrame:
     rows = F.explode(
         F.array(
             *[
@@ -141,16 +151,24 @@ def kpi_change(incidents: DataFrame, as_of) -> DataFrame:
     )
 
 
+def kpi_change(incidents: DataFrame, as_of) -> DataFrame:
+    """One row per numeric tile with its percentage change and direction."""
+    return _changes(kpi_totals(incidents, as_of))
+
+
 def kpi_board(incidents: DataFrame, as_of) -> DataFrame:
-    """The four general-page tiles; the peak-time tile gets no change."""
-    peak = kpi_peak_time(incidents, as_of).select(
+    """The four general-page tiles; the peak-time tile gets no change. All four
+    come from one per-(period, hour) aggregate, checkpointed so the incidents
+    are read and shuffled once."""
+    hourly = hourly_tiles(incidents, as_of).checkpoint()
+    peak = _peak(hourly).select(
         F.lit("peak_time").alias("kpi"),
         F.col("current").cast("bigint").alias("current"),
         F.col("past").cast("bigint").alias("past"),
         F.lit(None).cast("double").alias("pct_change"),
         F.lit(None).cast("string").alias("direction"),
     )
-    return kpi_change(incidents, as_of).unionByName(peak)
+    return _changes(_totals(hourly)).unionByName(peak)
 
 
 def _month_calendar(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
