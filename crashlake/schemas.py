@@ -139,3 +139,20 @@ INCIDENT_COLUMNS = [
     "vehicle_types",
     "contributing_factors",
 ] + COUNT_FIELDS
+
+# The incident message as a declared schema: 12 text fields, 2 lists of text and
+# 8 integer counts, in message order.
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            name,
+            T.ArrayType(T.StringType())
+            if name in MESSAGE_ARRAY_FIELDS
+            else T.IntegerType()
+            if name in COUNT_FIELDS
+            else T.StringType(),
+            True,
+        )
+        for name in MESSAGE_FIELDS
+    ]
+)

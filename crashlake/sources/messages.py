@@ -1,6 +1,7 @@
 """Decoding the incident topic.
 
-A message decodes when its value is UTF-8 text of a JSON object in which every
+Messages are read against the declared :data:`MESSAGE_SCHEMA`. A message
+decodes when its value is UTF-8 text of a JSON object in which every
 present count is a JSON integer within ``int`` range and every present list
 holds only strings or nulls. Anything else (empty, not JSON, truncated, null,
 an array, counts sent as strings or too large, bytes that are not UTF-8) is
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions import event_time
-from crashlake.schemas import COUNT_FIELDS, MESSAGE_ARRAY_FIELDS, MESSAGE_FIELDS, MESSAGE_TEXT_FIELDS
+from crashlake.schemas import COUNT_FIELDS, MESSAGE_ARRAY_FIELDS, MESSAGE_FIELDS, MESSAGE_SCHEMA, MESSAGE_TEXT_FIELDS
 from crashlake.sources.json_records import is_object, json_type
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -42,14 +43,9 @@ def _decoded_struct(v: Column) -> Column:
         ok = ok & _count_ok(v, k)
     for k in MESSAGE_ARRAY_FIELDS:
         ok = ok & _list_ok(v, k)
-    fields = []
-    for k in MESSAGE_FIELDS:
-        if k in MESSAGE_ARRAY_FIELDS:
-            fields.append(F.try_variant_get(v, f"$.{k}", "array<string>").alias(k))
-        elif k in COUNT_FIELDS:
-            fields.append(F.try_variant_get(v, f"$.{k}", "int").alias(k))
-        else:
-            fields.append(F.try_variant_get(v, f"$.{k}", "string").alias(k))
+    fields = [
+        F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in MESSAGE_SCHEMA.fields
+    ]
     return F.struct(F.coalesce(ok, F.lit(False)).alias("_decodes"), *fields)
 
 
