@@ -330,3 +330,30 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("source", "reason", F.col("count").cast("bigint").alias("row_count")).where(
         F.col("row_count") > 0
     )
+
+
+def message_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crash month of the topic's incidents: how many there are, how many
+    reached the topic within a day of the crash, how many only after the crash
+    month had ended (a streaming month-end summary would miss them), and the
+    longest delay in days. The delay is the UTC date of the first message minus
+    the crash date."""
+    inc = M.message_incidents(M.decode_messages(read_topic_archive(spark, data_dir)))
+    sent_day = F.to_date(
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("kafka_ts").cast("timestamp_ntz"))
+    )
+    lag = F.datediff(sent_day, F.col("crash_date"))
+    return (
+        inc.select(
+            F.trunc("crash_date", "month").alias("bucket"),
+            lag.alias("lag_days"),
+            (sent_day > F.last_day("crash_date")).alias("late"),
+        )
+        .groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            F.count_if(F.col("lag_days") <= 1).alias("within_1_day"),
+            F.count_if("late").alias("after_month_end"),
+            F.max("lag_days").cast("int").alias("max_lag_days"),
+        )
+    )

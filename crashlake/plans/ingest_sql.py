@@ -246,3 +246,12 @@ SELECT collision_id, ['bulk', 'poll', 'intake'][source_rank + 1] AS source, arri
   {_count('number_of_persons_injured')} AS number_of_persons_injured,
   {_count('number_of_persons_killed')} AS number_of_persons_killed
 FROM best"""
+
+MESSAGE_ARRIVAL_LAG_SQL = f"""WITH {MESSAGE_INCIDENTS_CTE},
+lagged AS (SELECT CAST(date_trunc('month', crash_date) AS DATE) AS bucket, crash_date,
+                  CAST(timezone('UTC', kafka_ts) AS DATE) AS sent_day FROM message_incidents)
+SELECT bucket, CAST(count(*) AS BIGINT) AS incidents,
+  CAST(count(*) FILTER (WHERE sent_day - crash_date <= 1) AS BIGINT) AS within_1_day,
+  CAST(count(*) FILTER (WHERE sent_day > last_day(crash_date)) AS BIGINT) AS after_month_end,
+  CAST(max(sent_day - crash_date) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY bucket"""

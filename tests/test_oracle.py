@@ -56,6 +56,7 @@ CASES = {
     "message_duplicate_report": (ingest.message_duplicate_report, ingest_sql.MESSAGE_DUPLICATE_REPORT_SQL),
     "quarantine_report": (ingest.quarantine_report, ingest_sql.QUARANTINE_REPORT_SQL),
     "unify_all_sources": (ingest.unify_all_sources, ingest_sql.UNIFY_ALL_SOURCES_SQL),
+    "message_arrival_lag": (ingest.message_arrival_lag, ingest_sql.MESSAGE_ARRIVAL_LAG_SQL),
 }
 
 
