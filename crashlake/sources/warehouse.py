@@ -14,6 +14,7 @@ only keys not yet stored.
 import hashlib
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +51,12 @@ class Warehouse:
         return Warehouse(self.spark, self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(p)
+        """True when the table's folder exists, even if it holds no rows yet."""
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException as exc:
+            return exc.getCondition() != "PATH_NOT_FOUND"
+        return True
 
     def read(self, name: str, schema=None) -> DataFrame:
         """The stored table; pass its ``schema`` when it may still be empty."""

@@ -106,5 +106,5 @@ def test_dashboards_from_the_store_prune_partitions(spark, small_dir):
                     dashboards.top_factor_of_week, dashboards.factor_peak_times):
             stored = job(spark, small_dir, as_of=as_of, from_store=True)
             assert spark_rows(stored) == spark_rows(job(spark, small_dir, as_of=as_of)), job.__name__
-    plan = dashboards.kpi_board(spark, small_dir, from_store=True)._jdf.queryExecution().executedPlan().toString()
+    plan = dashboards.kpi_accidents(spark, small_dir, from_store=True)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "crash_year" in plan
