@@ -17,7 +17,8 @@ failure, or on restart from the checkpoint) rewrites the same rows:
   previous state plus this batch's new incidents, re-aggregated. State size is
   the number of summary groups (boroughs, months, hours, streets), not the
   number of incidents, and no Spark state store is involved; late messages
-  simply add to old groups and nothing expires.
+  simply add to old groups and nothing expires. With no stateful operator in
+  the query, ``spark.sql.shuffle.partitions`` may change between restarts.
 """
 
 from concurrent.futures import ThreadPoolExecutor

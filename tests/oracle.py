@@ -68,3 +68,14 @@ def compare(df, con, sql, limit=5):
     only_a = [r for r in sa if sa[r] != sb.get(r, 0)][:limit]
     only_b = [r for r in sb if sb[r] != sa.get(r, 0)][:limit]
     return f"spark {len(a)} rows, duckdb {len(b)} rows\n spark-only: {only_a}\n duckdb-only: {only_b}"
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()

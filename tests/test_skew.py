@@ -13,6 +13,7 @@ from crashlake.schemas import INTAKE_POSTS_SCHEMA, LANDING_SCHEMA, RECORD_FIELDS
 from crashlake.sources import intake as I
 
 from .fixtures import landing_rows
+from .oracle import plan_text
 
 BASE = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -39,7 +40,7 @@ def test_hot_collision_is_reduced_map_side(spark):
     earliest = [r for r in rows if r[0] == "hot" and r[-1] == BASE + dt.timedelta(days=5)]
     expected = min(earliest, key=lambda r: tuple((v is not None, v or "") for v in r[1:len(RECORD_FIELDS)]))
     assert str(hot.crash_date) == expected[1] and hot.number_of_persons_injured == int(expected[10])
-    plan = inc._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(inc)
     assert "partial_min" in plan
     totals = S.incidents_by_borough_month(inc).first()
     assert totals.total_injured == 6000 + hot.number_of_persons_injured
@@ -56,6 +57,6 @@ def test_huge_envelope_is_judged_on_its_own_row(spark):
     verdicts = {r.post_id: tuple(r)[1:] for r in I.admit_envelopes(posts).collect()}
     assert verdicts[1] == ("refused", 0, "missing_date_or_time", 4322)
     assert verdicts[2] == ("accepted", 4000, None, None)
-    plan = I.admit_envelopes(posts)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(I.admit_envelopes(posts))
     assert "Exchange" not in plan
     assert I.unwrap_envelopes(posts).where(F.col("post_id") == 1).count() == 5000

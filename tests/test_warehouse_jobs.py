@@ -7,7 +7,7 @@ from crashlake.plans import dashboards, ingest, landing, warehouse
 from crashlake.sources.tables import read_landing
 from crashlake.sources.warehouse import Warehouse
 
-from .oracle import spark_rows
+from .oracle import plan_text, spark_rows
 
 
 def test_backfill_twice_leaves_the_same_tables(spark, small_dir):
@@ -72,10 +72,6 @@ def test_published_messages_round_trip(spark, small_dir):
     assert spark_rows(back) == spark_rows(inc.select("incident_id", "borough", "vehicle_types", "number_of_persons_injured"))
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_plans_have_no_python_and_no_pair_explosion(spark, small_dir):
     jobs = [
         landing.normalize_incidents(spark, small_dir),
@@ -88,14 +84,14 @@ def test_plans_have_no_python_and_no_pair_explosion(spark, small_dir):
         warehouse.zip_vehicles_factors(spark, small_dir),
     ]
     for df in jobs:
-        plan = _plan(df)
+        plan = plan_text(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (bad, plan[:2000])
 
 
 def test_landing_scan_prunes_columns(spark, small_dir):
     df = landing.filter_named_street(spark, small_dir)
-    scan = df._jdf.queryExecution().executedPlan().toString()
+    scan = plan_text(df)
     assert "ReadSchema: struct<collision_id:string,on_street_name:string,source_file:string>" in scan
     assert "PushedFilters: [IsNotNull(on_street_name), Not(EqualTo(on_street_name,))]" in scan
 
@@ -106,5 +102,5 @@ def test_dashboards_from_the_store_prune_partitions(spark, small_dir):
                     dashboards.top_factor_of_week, dashboards.factor_peak_times):
             stored = job(spark, small_dir, as_of=as_of, from_store=True)
             assert spark_rows(stored) == spark_rows(job(spark, small_dir, as_of=as_of)), job.__name__
-    plan = dashboards.kpi_accidents(spark, small_dir, from_store=True)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(dashboards.kpi_accidents(spark, small_dir, from_store=True))
     assert "PartitionFilters: [" in plan and "crash_year" in plan
