@@ -90,28 +90,54 @@ def flatten_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat
 
 
+def previous_delivery(per_page: DataFrame) -> DataFrame:
+    """For each (collision_id, page) row, the page and record of the same
+    collision's latest delivery on an earlier page (NULL when none).
+
+    A ``lag`` partitioned by collision alone would put every page of a
+    collision in one task. Instead the lag runs within (collision, fetch day),
+    and the first page of each day looks up the last page of the collision's
+    nearest earlier day. That second lag runs over one row per collision and
+    day, so a collision listed on a third of all pages is spread over its days
+    first.
+    """
+    day = F.to_date(F.col("fetched_at"))
+    order = [F.col("fetched_at"), F.col("page_id")]
+    rows = per_page.withColumn("day", day)
+    within = Window.partitionBy("collision_id", "day").orderBy(*order)
+    lagged = rows.select(
+        "*",
+        F.lag("page_id").over(within).alias("prev_page"),
+        F.lag("last_json").over(within).alias("prev_json"),
+    )
+    tails = rows.groupBy("collision_id", "day").agg(
+        F.max_by(F.struct("page_id", "last_json"), F.struct(*order)).alias("tail")
+    )
+    across = Window.partitionBy("collision_id").orderBy("day")
+    day_prev = tails.select(
+        "collision_id", "day", F.lag("tail").over(across).alias("day_tail")
+    )
+    joined = lagged.join(day_prev, ["collision_id", "day"], "left")
+    first_of_day = F.col("prev_page").isNull()
+    return joined.select(
+        "collision_id",
+        "page_id",
+        F.when(first_of_day, F.col("day_tail.page_id")).otherwise(F.col("prev_page")).alias("prev_page"),
+        F.when(first_of_day, F.col("day_tail.last_json")).otherwise(F.col("prev_json")).alias("prev_json"),
+    )
+
+
 def poll_page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per good page: records, collisions never seen on an earlier page, and
     collisions seen earlier whose record differs from their latest earlier
-    delivery.
-
-    Each (collision, page) is reduced to its last listing on that page, and a
-    ``lag`` over the pages of one collision finds the delivery before it. A
-    polled collision stays on the page only while it is among the newest
-    records, so the rows per collision are bounded by the poll's page size.
-    """
+    delivery (compared as JSON values). Each (collision, page) is first
+    reduced to its last listing on that page."""
     pages = read_api_pages(spark, data_dir)
     recs = P.page_records(pages).select("page_id", "fetched_at", "position", "collision_id", "record_json")
     per_page = recs.groupBy("collision_id", "page_id", "fetched_at").agg(
         F.max_by("record_json", "position").alias("last_json")
     )
-    w = Window.partitionBy("collision_id").orderBy("fetched_at", "page_id")
-    prior = per_page.select(
-        "collision_id",
-        "page_id",
-        F.lag("page_id").over(w).alias("prev_page"),
-        F.lag("last_json").over(w).alias("prev_json"),
-    )
+    prior = previous_delivery(per_page)
     flagged = recs.join(prior, ["collision_id", "page_id"], "left").select(
         "page_id",
         "fetched_at",

@@ -135,3 +135,46 @@ def test_decode_and_quarantine_messages(spark):
     assert decoded[10].event_ts is None
     bad = M.quarantined_messages(topic).select("kafka_offset", "reason").collect()
     assert sorted(r.kafka_offset for r in bad) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 11]
+
+
+def test_previous_delivery_across_days_matches_brute_force(spark):
+    import datetime as dt
+
+    from crashlake.plans.ingest import previous_delivery
+
+    # A collision listed on pages over several days, revised twice; others come and go.
+    rows = []
+    base = dt.datetime(2025, 5, 1, 22, 0)
+    for i in range(40):
+        at = base + dt.timedelta(minutes=50 * i)
+        rows.append(("hot", i, at, json.dumps({"v": 1 if i < 15 else 2 if i < 30 else 3})))
+        if i % 7 == 0:
+            rows.append((f"c{i}", i, at, json.dumps({"v": 0})))
+    per_page = spark.createDataFrame(rows, "collision_id string, page_id bigint, fetched_at timestamp, last_json string")
+    got = {(r.collision_id, r.page_id): (r.prev_page, r.prev_json) for r in previous_delivery(per_page).collect()}
+    expected = {}
+    for cid in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == cid), key=lambda r: (r[2], r[1]))
+        for k, r in enumerate(mine):
+            expected[(cid, r[1])] = (mine[k - 1][1], mine[k - 1][3]) if k else (None, None)
+    assert got == expected
+
+
+def test_page_overlap_counts(spark, tmp_path):
+    from crashlake.plans.ingest import poll_page_overlap
+
+    a, b = dict(REC, collision_id="1"), dict(REC, collision_id="2")
+    a2 = dict(a, crash_time="9:06")
+    pages = [
+        (1, "2025-05-01 00:00:00", 200, json.dumps([a, b])),
+        (2, "2025-05-01 00:10:00", 200, json.dumps([a, b, b])),
+        (3, "2025-05-02 00:20:00", 200, json.dumps([a2, b])),
+        (4, "2025-05-02 00:30:00", 500, None),
+        (5, "2025-05-02 00:40:00", 200, json.dumps([dict(a2), {"collision_id": "3"}])),
+    ]
+    df = spark.createDataFrame(pages, "page_id bigint, fetched_at string, http_status int, body string").selectExpr(
+        "page_id", "cast(fetched_at as timestamp) as fetched_at", "'u' as request_url", "http_status", "body"
+    )
+    df.write.parquet(str(tmp_path / "api_pages.parquet"))
+    got = {r.page_id: (r.record_count, r.new_count, r.revised_count) for r in poll_page_overlap(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 2, 0), 2: (3, 0, 0), 3: (2, 0, 1), 5: (2, 1, 0)}
