@@ -212,7 +212,7 @@ def intake_messages(posts: DataFrame) -> DataFrame:
 
 
 def ingest_intake_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intake service as a batch job: judge every post, publish one message
+    """The intake service as a batch job: check every post, publish one message
     per record of accepted posts to the outgoing topic folder, and return the
     messages."""
     posts = read_intake_posts(spark, data_dir)

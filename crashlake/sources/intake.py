@@ -7,7 +7,7 @@ accepted or refused as a whole: one record that is not an object, or that
 lacks a crash date or time, refuses every record it came with.
 
 The verdict of a post is computed on the post's own row with higher-order
-array functions, so no shuffle is needed to judge an envelope, however many
+array functions, so no shuffle is needed to accept or refuse an envelope, however many
 records it carries.
 """
 
