@@ -163,7 +163,7 @@ TOP_FACTOR_OF_WEEK_SQL = top_factor_sql("week", DEFAULT_AS_OF)
 TOP_FACTOR_OF_MONTH_SQL = top_factor_sql("month", DEFAULT_AS_OF)
 TOP_FACTOR_OF_YEAR_SQL = top_factor_sql("year", DEFAULT_AS_OF)
 FACTOR_BOARD_SQL = factor_board_sql(DEFAULT_AS_OF)
-FACTOR_TREND_SQL = factor_trend_sql("1y", "passing", DEFAULT_AS_OF)
+FACTOR_TREND_SQL = factor_trend_sql("1m", "passing", DEFAULT_AS_OF)
 FACTOR_PEAK_TIMES_SQL = factor_peak_times_sql("1m", "passing", DEFAULT_AS_OF)
 FACTOR_TREND_MATRIX_SQL = factor_trend_matrix_sql(DEFAULT_AS_OF)
 

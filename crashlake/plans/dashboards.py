@@ -110,7 +110,7 @@ def factor_board(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_s
     return D.factor_board(incidents(spark, data_dir, window_start("board", as_of), from_store), as_of)
 
 
-def factor_trend(spark: SparkSession, data_dir: str, interval: str = "1y",
+def factor_trend(spark: SparkSession, data_dir: str, interval: str = "1m",
                  factor: str = "passing", as_of=DEFAULT_AS_OF, from_store=False) -> DataFrame:
     since = window_start("lookback", as_of, interval)
     return D.factor_trend(incidents(spark, data_dir, since, from_store), interval, factor, as_of)
