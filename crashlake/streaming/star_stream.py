@@ -133,7 +133,12 @@ class StarSchemaBatch:
         keys, measures = SUMMARY_STATE[name]
         path = f"_state_{name}"
         combined = delta
-        if self.wh.exists(path):
+        previous = f"{path}/batch_id={batch_id - 1}"
+        if batch_id > 0 and self.wh.exists(previous):
+            # Micro-batch ids are consecutive, so the last state is normally
+            # the previous batch's partition, read without a Spark job.
+            combined = self.wh.read(previous).unionByName(delta)
+        elif self.wh.exists(path):
             prior = self.wh.read(path).where(F.col("batch_id") < batch_id)
             last = prior.agg(F.max("batch_id")).first()[0]
             if last is not None:
