@@ -91,3 +91,31 @@ def test_replayed_batch_changes_nothing(spark, streamed):
     SS.StarSchemaBatch(wh)(chunk, last)
     after = {n: spark_rows(SS.stored(wh, n)) for n in names}
     assert before == after
+
+
+def test_intake_stream_equals_the_batch_job(spark, odd_dir, tmp_path):
+    from crashlake.plans.ingest import intake_messages
+    from crashlake.sources import intake as I
+    from crashlake.sources.tables import read_intake_posts
+    from crashlake.streaming import intake_stream as IS
+
+    posts = read_intake_posts(spark, odd_dir)
+    source = str(tmp_path / "posts")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    checkpoint = str(tmp_path / "checkpoint")
+    halves = posts.withColumn("_half", (F.col("post_id") % 2).cast("int"))
+    halves.where("_half = 0").drop("_half").coalesce(1).write.parquet(source)
+    IS.run_intake_stream(IS.intake_files_stream(spark, source, 1), wh, checkpoint).awaitTermination()
+    halves.where("_half = 1").drop("_half").coalesce(1).write.mode("append").parquet(source)
+    IS.run_intake_stream(IS.intake_files_stream(spark, source, 1), wh, checkpoint).awaitTermination()
+    verdicts = wh.read(IS.VERDICTS).drop("batch_id")
+    messages = wh.read(IS.MESSAGES).drop("batch_id")
+    assert wh.read(IS.VERDICTS).select("batch_id").distinct().count() == 2
+    assert spark_rows(verdicts) == spark_rows(I.admit_envelopes(posts))
+    assert spark_rows(messages.select("post_id", "position", "value")) == spark_rows(
+        intake_messages(posts).select("post_id", "position", "value")
+    )
+    # A replayed batch rewrites the same rows.
+    before = spark_rows(wh.read(IS.MESSAGES))
+    IS.IntakeBatch(wh)(spark.read.parquet(source).where(F.col("post_id") % 2 == 1), 1)
+    assert spark_rows(wh.read(IS.MESSAGES)) == before
