@@ -119,3 +119,23 @@ def test_intake_stream_equals_the_batch_job(spark, odd_dir, tmp_path):
     before = spark_rows(wh.read(IS.MESSAGES))
     IS.IntakeBatch(wh)(spark.read.parquet(source).where(F.col("post_id") % 2 == 1), 1)
     assert spark_rows(wh.read(IS.MESSAGES)) == before
+
+
+def test_poll_stream_equals_the_batch_job(spark, small_dir, tmp_path):
+    from crashlake.plans.ingest import POLL_COLUMNS, ingest_api_pages
+    from crashlake.sources.tables import read_api_pages
+    from crashlake.streaming import poll_stream as PS
+
+    pages = read_api_pages(spark, os.path.join(os.path.dirname(small_dir), "sf0.01"))
+    source = str(tmp_path / "pages")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    checkpoint = str(tmp_path / "checkpoint")
+    cut = pages.approxQuantile("page_id", [0.5], 0.0)[0]
+    pages.where(F.col("page_id") <= cut).coalesce(1).write.parquet(source)
+    PS.run_poll_stream(PS.page_files_stream(spark, source, 1), wh, checkpoint).awaitTermination()
+    pages.where(F.col("page_id") > cut).coalesce(1).write.mode("append").parquet(source)
+    PS.run_poll_stream(PS.page_files_stream(spark, source, 1), wh, checkpoint).awaitTermination()
+    stored = wh.read(PS.INCIDENTS).select(*POLL_COLUMNS)
+    batch = ingest_api_pages(spark, os.path.join(os.path.dirname(small_dir), "sf0.01"))
+    assert wh.read(PS.INCIDENTS).select("batch_id").distinct().count() == 2
+    assert spark_rows(stored) == spark_rows(batch)
