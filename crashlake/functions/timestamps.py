@@ -30,5 +30,24 @@ def event_time(crash_date, crash_time) -> Column:
 
 
 def message_timestamp(event_ts) -> Column:
-    """The ``yyyy-MM-ddTHH:mm:00Z`` text a published message carries."""
-    return F.date_format(_as_column(event_ts), "yyyy-MM-dd'T'HH:mm:00'Z'")
+    """The ``yyyy-MM-ddTHH:mm:00Z`` text a published message carries.
+
+    Built from the wall-clock fields of the ``TIMESTAMP_NTZ`` value:
+    ``date_format`` would pass through the session time zone and move a time
+    that falls in a daylight-saving gap.
+    """
+    ts = _as_column(event_ts)
+    return F.concat(
+        F.to_date(ts).cast("string"),
+        F.lit("T"),
+        F.lpad(F.hour(ts).cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad(F.minute(ts).cast("string"), 2, "0"),
+        F.lit(":00Z"),
+    )
+
+
+def week_start(d) -> Column:
+    """The Monday on or before a date, by date arithmetic alone."""
+    d = _as_column(d)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)

@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.functions.timestamps import week_start
+
 # Lookback tokens of the factor charts and their length in months.
 LOOKBACK_MONTHS = {"1m": 1, "6m": 6, "1y": 12, "2y": 24}
 # Factor aliases used by the factor charts and the descriptions they stand for.
@@ -37,7 +39,7 @@ def period_start(period: str, as_of) -> Column:
     if period == "day":
         return d
     if period == "week":
-        return F.date_trunc("week", d).cast("date")
+        return week_start(d)
     if period == "month":
         return F.trunc(d, "month")
     if period == "year":

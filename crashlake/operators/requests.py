@@ -12,6 +12,7 @@ and the answers are joined back to every request that asked for them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlake.functions.timestamps import week_start
 from crashlake.operators.dashboard import FACTOR_ALIASES, LOOKBACK_MONTHS
 
 KPI_ENDPOINTS = {"accidents-count": "n", "injured-count": "injured", "killed-count": "killed"}
@@ -151,7 +152,7 @@ def _top_factor_answers(params: DataFrame, factor_hourly: DataFrame) -> DataFram
     )
     start = (
         F.when(period == "day", F.col("as_of"))
-        .when(period == "week", F.date_trunc("week", F.col("as_of")).cast("date"))
+        .when(period == "week", week_start(F.col("as_of")))
         .when(period == "month", F.trunc("as_of", "month"))
         .otherwise(F.trunc("as_of", "year"))
     )

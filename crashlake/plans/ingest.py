@@ -238,7 +238,7 @@ def publish_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             {
                 **{k: F.col(k) for k in MESSAGE_FIELDS if k in inc.columns},
                 "timestamp": message_timestamp("event_ts"),
-                "crash_date": F.date_format("crash_date", "yyyy-MM-dd"),
+                "crash_date": F.col("crash_date").cast("string"),
                 "location_id": N.location_key(),
                 "vehicle_type_id": first_item_key("vehicle", "vehicle_types"),
                 "cont_factors_id": first_item_key("factor", "contributing_factors"),

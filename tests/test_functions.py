@@ -125,3 +125,19 @@ def test_event_time_matches_the_rule_on_generated_text(spark):
     df = spark.createDataFrame(cases, "d string, t string")
     got = [r.ts for r in df.select(event_time("d", "t").alias("ts")).collect()]
     assert got == [_rule(d, t) for d, t in cases]
+
+
+def test_message_timestamp_and_week_start_ignore_the_session_zone(spark):
+    from crashlake.functions.timestamps import message_timestamp, week_start
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 10, 2, 40), dt.date(2024, 3, 10)), (dt.datetime(2024, 11, 3, 1, 30), dt.date(2024, 1, 1))],
+        "ts timestamp_ntz, d date",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(r.m, r.w) for r in df.select(message_timestamp("ts").alias("m"), week_start("d").alias("w")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("2024-03-10T02:40:00Z", dt.date(2024, 3, 4)), ("2024-11-03T01:30:00Z", dt.date(2024, 1, 1))]

@@ -51,13 +51,16 @@ def test_borough_hour_rolls_up_to_borough_month(spark, odd_dir):
 
 
 def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+    from crashlake.plans import ingest
+
     jobs = [landing.normalize_incidents, landing.incidents_by_borough_hour, landing.landing_lag_report,
-            dashboards.kpi_board, dashboards.factor_board]
+            dashboards.kpi_board, dashboards.factor_board, dashboards.answer_dashboard_requests,
+            ingest.publish_incident_messages, ingest.decode_incident_messages]
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         utc = [spark_rows(j(spark, small_dir)) for j in jobs]
-        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         far = [spark_rows(j(spark, small_dir)) for j in jobs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
