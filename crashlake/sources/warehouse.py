@@ -102,12 +102,7 @@ class Warehouse:
         batch again appends nothing.
         """
         keys = list(keys)
-        if self.exists(name):
-            stored = self.read(name).select(*keys)
-            cond = [df[k].eqNullSafe(stored[k]) for k in keys]
-            fresh = df.join(stored, cond, "left_anti")
-        else:
-            fresh = df
+        fresh = unseen_keys(df, self.read(name), keys) if self.exists(name) else df
         staging = self.path(f"_staging_{name}")
         fresh.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
@@ -115,6 +110,22 @@ class Warehouse:
         return self.spark.read.parquet(staging)
 
 
+def unseen_keys(df: DataFrame, stored: DataFrame, keys) -> DataFrame:
+    """Rows of ``df`` whose key ``stored`` does not hold (NULL equal to NULL).
+
+    The stored keys are first narrowed to those the batch holds with a
+    ``left_semi`` join, whose small right side (one micro-batch of keys) the
+    planner can broadcast, so history is scanned but never shuffled. The
+    anti-join then runs between the batch and that small set. (An anti-join
+    straight against history would have to shuffle every stored key each
+    batch, since the big side of an anti-join cannot be the broadcast one.)
+    """
+    batch_keys = df.select(*keys).distinct()
+    known = stored.select(*keys)
+    seen = known.join(batch_keys, [known[k].eqNullSafe(batch_keys[k]) for k in keys], "left_semi")
+    return df.join(seen, [df[k].eqNullSafe(seen[k]) for k in keys], "left_anti")
+
+
 def with_load_time(df: DataFrame) -> DataFrame:
     """Stamp rows with the time of this load (the table's ``created_at``)."""
     return df.withColumn("created_at", F.current_timestamp())

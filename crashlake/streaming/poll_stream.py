@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from crashlake.operators import normalize as N
 from crashlake.schemas import API_PAGES_SCHEMA
 from crashlake.sources import pages as P
-from crashlake.sources.warehouse import Warehouse
-from crashlake.streaming.star_stream import unseen_keys
+from crashlake.sources.warehouse import Warehouse, unseen_keys
 
 QUARANTINE = "quarantine_api_pages"
 RECORDS = "poll_records"

@@ -32,7 +32,7 @@ from crashlake.operators import summaries as S
 from crashlake.operators.normalize import location_key
 from crashlake.schemas import COUNT_FIELDS
 from crashlake.sources import messages as M
-from crashlake.sources.warehouse import Warehouse
+from crashlake.sources.warehouse import Warehouse, unseen_keys
 from crashlake.streaming import tables as TB
 
 ALL_OUTPUTS = frozenset(
@@ -62,22 +62,6 @@ SUMMARY_STATE = {
 }
 
 
-def unseen_keys(df: DataFrame, stored: DataFrame, keys) -> DataFrame:
-    """Rows of ``df`` whose key ``stored`` does not hold (NULL equal to NULL).
-
-    The stored keys are first narrowed to those the batch holds with a
-    ``left_semi`` join, whose small right side (one micro-batch of keys) the
-    planner can broadcast, so history is scanned but never shuffled. The
-    anti-join then runs between the batch and that small set. (An anti-join
-    straight against history would have to shuffle every stored key each
-    batch, since the big side of an anti-join cannot be the broadcast one.)
-    """
-    batch_keys = df.select(*keys).distinct()
-    known = stored.select(*keys)
-    seen = known.join(batch_keys, [known[k].eqNullSafe(batch_keys[k]) for k in keys], "left_semi")
-    return df.join(seen, [df[k].eqNullSafe(seen[k]) for k in keys], "left_anti")
-
-
 def _summary_delta(name: str, incidents: DataFrame) -> DataFrame:
     if name == "mv_incidents_by_borough_month":
         return S.incidents_by_borough_month(incidents)
