@@ -1,11 +1,30 @@
-"""Connected components of links held in a DataFrame."""
+"""Groups of linked rows: within one task, and over a whole DataFrame of links."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.storage import stored
 
 
+class Forest:
+    """Groups of rows joined so far, each known by its first row."""
+
+    def __init__(self, size: int):
+        self.parent = np.arange(size)
+
+    def roots(self, rows: np.ndarray) -> np.ndarray:
+        root = self.parent[rows]
+        while (root != self.parent[root]).any():
+            root = self.parent[root]
+        self.parent[rows] = root
+        return root
+
+    def join(self, rows: np.ndarray) -> None:
+        roots = np.unique(self.roots(rows))
+        self.parent[roots] = roots[0]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the node's smallest neighbour."""
     both = links.union(links.select("b", "a"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.folds import hash_order
-from crashlake.llm.graph import components
+from crashlake.llm.graph import Forest, components
 from crashlake.llm.storage import read_table, stored
 
 BLOCK_WIDTH = 16
@@ -49,24 +49,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-class Forest:
-    """Groups of rows joined so far, each known by its first row."""
-
-    def __init__(self, size: int):
-        self.parent = np.arange(size)
-
-    def roots(self, rows: np.ndarray) -> np.ndarray:
-        root = self.parent[rows]
-        while (root != self.parent[root]).any():
-            root = self.parent[root]
-        self.parent[rows] = root
-        return root
-
-    def join(self, rows: np.ndarray) -> None:
-        roots = np.unique(self.roots(rows))
-        self.parent[roots] = roots[0]
-
-
 def linked_pairs(unit: np.ndarray, home: np.ndarray, left: np.ndarray, right: np.ndarray, block: int, cosine: float, tile: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a row in ``left`` and one in ``right`` (each pair once, also where both
     are the same rows) that are near in ``block``, in no earlier block, and linked."""
