@@ -9,14 +9,40 @@ import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashlake.llm.jaccard import join_similar
 from crashlake.llm.mixing import mix_sources
 from crashlake.llm.packing import pack_documents
+from crashlake.llm.quality import fit_quality, score_quality
+from crashlake.llm.repeats import remove_repeats
 from crashlake.llm.storage import read_table, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier scores below 0.7."""
+    net = fit_quality(docs, read_table(spark, data_dir, "labels"))
+    good = score_quality(docs, net).where("score >= 0.7").select("doc_id")
+    return docs.select(*COLUMNS).join(good, "doc_id", "left_semi")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of documents that share four fifths of their five-word n-grams, keep the one
+    with the smallest doc_id."""
+    first = join_similar(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
+    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Remove passages of 100 bytes or more that stand earlier in the corpus, and
+    documents of which nothing is left."""
+    cut = remove_repeats(docs).where((F.size("removed") == 0) | (F.length("text") > 0))
+    cut = cut.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
+    return docs.select("doc_id", "lang", "source").join(cut, "doc_id").select(*COLUMNS)
+
+
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics have their target shares."""
     return mix_sources(docs).where("chosen").select(*COLUMNS)
@@ -28,8 +54,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
-    ("mix sources to target weights", balance_sources),
-    ("pack into sequences", pack_sequences),
+    ("quality classifier", keep_good_texts),
+    ("n-gram Jaccard join", keep_one_of_each_group),
+    ("suffix-array dedup", cut_repeated_passages),
+    ("mixing sources to target weights", balance_sources),
+    ("best-fit packing", pack_sequences),
 ]
 
 
