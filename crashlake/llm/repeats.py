@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.storage import read_table
-from crashlake.llm.text_arrays import SubstringHashes, mixed, packed, slices
+from crashlake.llm.text_arrays import SubstringHashes, mixed, packed, slices, spans
 
 #: Bytes of an anchor.
 ANCHOR = 24
@@ -36,15 +36,22 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Places whose hash is the smallest of some passage of ``length`` bytes."""
+def anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places whose hash is the smallest of some passage of ``length`` bytes, and the
+    starts of the first and the last such passage (they follow each other)."""
     width = length - ANCHOR + 1
     if len(hashes) < width:
-        return np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     rank = (mixed(hashes) >> np.uint64(32)).astype(np.uint32)
     least = _sliding(rank, width, np.minimum)
     edge = np.zeros(width - 1, np.uint32)
-    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == rank)
+    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == rank)
+    # Passages before the first or after the last one that holds the place count as edge.
+    lowest = np.concatenate([edge, least, edge])
+    own = lowest[at[:, None] + np.arange(width)] == rank[at][:, None]
+    inside = (at[:, None] + np.arange(width) >= width - 1) & (at[:, None] + np.arange(width) < width - 1 + len(least))
+    own &= inside
+    return at, at - (width - 1) + own.argmax(axis=1), at - own[:, ::-1].argmax(axis=1)
 
 
 class SuffixOrder:
@@ -156,14 +163,15 @@ def merged_ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[
     return doc[first], start[first], (reach[last] - base[first])
 
 
-def _batch_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[SubstringHashes, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the bytes, and row, place in the bytes and key of every anchor."""
+def _batch_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[SubstringHashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the bytes; of every anchor its text's row, its place in the bytes, how
+    many bytes its passages have before it, and how many from it on."""
     hashes = SubstringHashes(data)
     keys = hashes.windows(ANCHOR)
-    found = [anchors(keys[a : max(b - ANCHOR + 1, a)], length) + a for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    row = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    at = np.concatenate(found) if found else np.zeros(0, np.int64)
-    return hashes, row, at, keys[at]
+    found = [anchors(keys[a : max(b - ANCHOR + 1, a)], length) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    row = np.repeat(np.arange(len(found)), [len(at) for at, _, _ in found])
+    at, first, last = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    return hashes, row, at + offsets[row], at - first, last + length - at
 
 
 def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
@@ -172,7 +180,8 @@ def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, row, _, key = _batch_anchors(*packed(batch.column("text")), length)
+            hashes, row, at, _, _ = _batch_anchors(*packed(batch.column("text")), length)
+            key = hashes.of(at, at + ANCHOR)
             order = np.lexsort((key, row))
             new = np.flatnonzero((np.diff(row[order], prepend=-1) != 0) | (np.diff(key[order], prepend=key[order][:1]) != 0))
             count = np.diff(np.append(new, len(order)))
@@ -188,17 +197,17 @@ def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = packed(batch.column("text"))
-            hashes, row, at, key = _batch_anchors(data, offsets, length)
+            hashes, row, at, before, after = _batch_anchors(data, offsets, length)
+            key = hashes.of(at, at + ANCHOR)
             wanted = [batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("anchors", "slices")]
             wanted[0] = wanted[0].astype(np.int64).view(np.uint64)
             keys, one = np.unique(wanted[0], return_index=True)
             where = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             some = np.flatnonzero(keys[where] == key)
-            row, at, key, parts = row[some], at[some], key[some], wanted[1][one][where[some]]
+            parts = wanted[1][one][where]
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            order = np.lexsort((at - offsets[row], ids[row]))
-            row, at, key, parts = row[order], at[order], key[order], parts[order]
-            before, after = np.minimum(at - offsets[row], reach), np.minimum(offsets[row + 1] - at, length)
+            order = some[np.lexsort((at[some] - offsets[row[some]], ids[row[some]]))]
+            row, at, key, parts, before, after = (x[order] for x in (row, at, key, parts, before, after))
             # Where the same surroundings stand earlier in this batch, all is repeated; only the first go on.
             whole = mixed(hashes.of(at - before, at + after) + (before * 1000 + after).astype(np.uint64))
             _, first, which = np.unique(whole, return_index=True, return_inverse=True)
@@ -207,12 +216,9 @@ def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
             later = np.flatnonzero((ids[row[first]] != ids[row]) | (place[first] != place))
             doc, start, end = merged_ranges(row[later], (place - before)[later], (place + after)[later])
             kept = np.flatnonzero(first == np.arange(len(at)))
-            columns = np.arange(-reach, length)
-            source = np.clip(at[kept][:, None] + columns, 0, max(len(data) - 1, 0))
-            inside = (columns >= -before[kept][:, None]) & (columns < after[kept][:, None])
-            text = np.where(inside, data[source] if len(data) else 0, 0).astype(np.uint8)
-            bounds = np.arange(len(kept) + 1, dtype=np.int32) * (reach + length)
-            text = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+            size = before[kept] + after[kept]
+            bounds = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+            text = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(bounds), pa.py_buffer(data[spans(at[kept] - before[kept], size)])])
             yield _occurrences(key[kept].view(np.int64), ids[row[kept]], place[kept], before[kept], after[kept], parts[kept], text)
             yield _occurrences(ids[doc], ids[doc], start, 0 * start, end - start, 0 * start + 1, pa.nulls(len(doc), pa.binary()))
 
@@ -232,7 +238,10 @@ def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
         open_ = np.flatnonzero(table.column("text").is_valid().to_numpy())
         start, end = place.copy(), place + after
         if len(open_):
-            text = np.frombuffer(b"".join(table.column("text").drop_null().to_pylist()), np.uint8).reshape(len(open_), -1)
+            data = np.frombuffer(b"".join(table.column("text").drop_null().to_pylist()), np.uint8)
+            size = before[open_] + after[open_]
+            text = np.zeros((len(open_), reach + length), np.uint8)
+            text.ravel()[spans(np.arange(len(open_)) * (reach + length) + reach - before[open_], size)] = data
             order = np.lexsort((place[open_], doc_id[open_]))
             moved = (np.diff(doc_id[open_][order], prepend=doc_id[open_][order][0]) != 0) | (np.diff(place[open_][order], prepend=0) != 0)
             rank = np.empty(len(order), np.int64)
@@ -260,10 +269,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROW
     Takes doc_id and text; other columns are ignored. Returns doc_id, n_bytes,
     ``removed`` (the ranges cut, as start and end), ``kept`` (the bytes left) and
     ``text`` (the same without characters that were cut in half). A null text has no
-    bytes. Rows that repeat a doc_id count as one place and are all treated alike. An
-    empty table gives no rows.
+    bytes. Rows that repeat a doc_id count as one place and are all treated alike; rows without
+    one lose nothing. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     found = _repeats(docs, length, task_rows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +293,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROW
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept", "text"])
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text string"
-    return docs.join(found, "doc_id", "left").mapInArrow(cut, schema)
+    # Both joins deal out the same documents, so Spark sends their texts only once.
+    nameless = nameless.select("*", *(F.lit(None).cast("array<long>").alias(c) for c in ("starts", "ends")))
+    return docs.join(found, "doc_id", "left").mapInArrow(cut, schema).union(nameless.mapInArrow(cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
