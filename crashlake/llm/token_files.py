@@ -76,20 +76,30 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
 
+    kind = "<u2" if len(by_rank) <= 1 << 16 else "<u4"  # texts' ranks take half the room on their way
+
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            ranks = rank_of[np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")].astype(kind)
+            ends = np.cumsum(batch.column("n_tokens").to_numpy(zero_copy_only=False)) * ranks.itemsize
+            bounds = np.concatenate([[0], ends]).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(bounds), pa.py_buffer(ranks)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), ids], ["doc_id", "n_tokens", "ids"])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         for number, batch in enumerate(slices(batches, "ids")):
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
-            control, data = encode_values(rank_of[ids])
+            ranks = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
+            control, data = encode_values(ranks)
             doc_ids, lengths = (batch.column(c).to_numpy(zero_copy_only=False).astype("<i8").tobytes() for c in ("doc_id", "n_tokens"))
-            row = [part, number, first, len(ids), doc_ids, lengths, control, data]
-            first += len(ids)
+            row = [part, number, first, len(ranks), doc_ids, lengths, control, data]
+            first += len(ranks)
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
             names = ["part", "block", "first_token", "tokens", "doc_ids", "lengths", "control", "data"]
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
+    ordered = tokens.mapInArrow(ranked, tokens.schema).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(posixpath.join(path, "blocks"))
 
 
