@@ -29,8 +29,10 @@ def surrogate_key(tag: str, *columns) -> Column:
     )
 
 
-def first_item_key(tag: str, items) -> Column:
-    """Key of (first list item, position 1), or NULL for an empty list."""
+def first_item_key(tag: str, items, keep_null: bool = False) -> Column:
+    """Key of (first list item, position 1), or NULL for an empty list. A NULL item
+    has a key only with ``keep_null``, where its dimension stores one."""
     arr = F.col(items) if isinstance(items, str) else items
     first = F.try_element_at(arr, F.lit(1))
-    return F.when(first.isNotNull(), surrogate_key(tag, first, F.lit(1)))
+    filled = F.size(arr) > 0 if keep_null else first.isNotNull()
+    return F.when(filled, surrogate_key(tag, first, F.lit(1)))

@@ -118,9 +118,9 @@ def kpi_peak_time(incidents: DataFrame, as_of) -> DataFrame:
 def pct_change(current: Column, past: Column) -> Column:
     """(current - past) / past x 100, rounded half away from zero to 2 places,
     computed in exact integer arithmetic; 0 when past is 0 or NULL."""
-    d = current - past
-    hundredths = F.floor((F.abs(d) * 20000 + past) / (past * 2))
-    exact = F.signum(d) * hundredths / F.lit(100.0)
+    d, size = current - past, F.abs(past)
+    hundredths = F.floor((F.abs(d) * 20000 + size) / (size * 2))
+    exact = F.signum(d) * F.signum(past) * hundredths / F.lit(100.0)
     return F.when(past.isNull() | (past == 0), F.lit(0.0)).otherwise(exact).cast("double")
 
 

@@ -9,14 +9,22 @@ leading integer; persons injured differing from the three categories' sum.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlake.functions import leading_integer
+from crashlake.functions import injuries_agree
 from crashlake.functions.timestamps import TIME_SHAPE
-from crashlake.schemas import RECORD_FIELDS
 from crashlake.sources.json_records import has_key, is_object, json_type, text_field
 
 # Counts in the order the validator checks them: persons, pedestrians, cyclist,
 # motorist; injured before killed.
-CHECKED_COUNTS = RECORD_FIELDS[10:18]
+CHECKED_COUNTS = [
+    "number_of_persons_injured",
+    "number_of_persons_killed",
+    "number_of_pedestrians_injured",
+    "number_of_pedestrians_killed",
+    "number_of_cyclist_injured",
+    "number_of_cyclist_killed",
+    "number_of_motorist_injured",
+    "number_of_motorist_killed",
+]
 # Keys the strict validator requires, in the order it checks them.
 REQUIRED_KEYS = (
     ["crash_date", "crash_time", "borough", "on_street_name", "off_street_name", "cross_street_name"]
@@ -66,11 +74,7 @@ def strict_reason(rec: Column) -> Column:
     )
     for key in CHECKED_COUNTS:
         rule = rule.when(~_numeric(rec, key), F.lit(f"not_numeric:{key}"))
-    total = leading_integer(text_field(rec, "number_of_persons_injured"))
-    parts = (
-        leading_integer(text_field(rec, "number_of_pedestrians_injured"))
-        + leading_integer(text_field(rec, "number_of_cyclist_injured"))
-        + leading_integer(text_field(rec, "number_of_motorist_injured"))
-    )
-    rule = rule.when(~F.coalesce(total == parts, F.lit(False)), F.lit("injury_mismatch"))
+    parts = [text_field(rec, f"number_of_{who}_injured") for who in ("pedestrians", "cyclist", "motorist")]
+    agree = injuries_agree(text_field(rec, "number_of_persons_injured"), parts)
+    rule = rule.when(~agree, F.lit("injury_mismatch"))
     return rule.otherwise(F.lit("valid"))

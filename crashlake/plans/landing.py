@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.functions import leading_integer
+from crashlake.functions import injuries_agree
 from crashlake.operators import normalize as N
 from crashlake.operators import summaries as S
 from crashlake.operators.audits import audit_primary_keys as _audit_primary_keys
@@ -68,13 +68,8 @@ def reconcile_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose persons-injured total differs from pedestrians + cyclists +
     motorists; any unreadable operand is a mismatch. Deaths are not checked."""
     raw = read_landing(spark, data_dir)
-    total = leading_integer("number_of_persons_injured")
-    parts = (
-        leading_integer("number_of_pedestrians_injured")
-        + leading_integer("number_of_cyclist_injured")
-        + leading_integer("number_of_motorist_injured")
-    )
-    return raw.where(~F.coalesce(total == parts, F.lit(False))).select(
+    parts = ["number_of_pedestrians_injured", "number_of_cyclist_injured", "number_of_motorist_injured"]
+    return raw.where(~injuries_agree("number_of_persons_injured", parts)).select(
         "collision_id",
         "source_file",
         "number_of_persons_injured",

@@ -177,7 +177,10 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_incident_batch(wh: Warehouse, batch: DataFrame, table: str = "incidents") -> DataFrame:
     """Append a batch of typed incidents to a stored incidents table, skipping
     collisions already stored (a stored collision keeps its stored row even if
-    the batch holds a revision). The new rows are settled in a staging folder
-    before the append, so merging the same batch again, or again after an
+    the batch holds a revision). Merging the same batch again, or again after an
     interrupted merge, changes nothing. Returns the rows this call appended."""
-    return wh.append_new_keys(batch, table, ["collision_id"])
+    months = ["crash_year", "crash_month"]
+    if wh.exists(table):
+        months = [c for c in months if c in wh.read(table).columns]
+    batch = crash_partitions(batch) if months else batch
+    return wh.append_new_keys(batch, table, ["collision_id"], months).drop(*months)

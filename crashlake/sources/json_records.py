@@ -6,15 +6,26 @@ tell an absent key from an explicit null, a string from a number, and an object
 from an array, which a fixed ``from_json`` struct cannot.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.schemas import RECORD_FIELDS
 
 
 def parse(text) -> Column:
-    """Parse JSON text into a VARIANT; malformed or empty text gives NULL."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse text that holds exactly one JSON value into a VARIANT; anything else
+    gives NULL. Of a repeated key the last value counts.
+
+    The parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first of two array elements, the second being its own
+    digest: only if nothing but the value stands before it is it found there.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == digest, F.lit(False))
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str = "$") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions import event_time
 from crashlake.schemas import COUNT_FIELDS, MESSAGE_ARRAY_FIELDS, MESSAGE_FIELDS, MESSAGE_SCHEMA, MESSAGE_TEXT_FIELDS
-from crashlake.sources.json_records import is_object, json_type
+from crashlake.sources.json_records import is_object, json_type, parse
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 STRING_LIST_TYPES = ["ARRAY<STRING>", "ARRAY<VOID>"]
@@ -59,7 +59,7 @@ def with_decoded(topic: DataFrame) -> DataFrame:
     dozens of times.
     """
     text = F.col("msg_value").cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    parsed = F.when(F.is_valid_utf8(text), parse(text))
     staged = topic.select("*", text.alias("_text"), parsed.alias("_v")).select(
         *topic.columns, "_text", F.explode(F.array(_decoded_struct(F.col("_v")))).alias("_d")
     )

@@ -2,8 +2,7 @@
 
 The warehouse lives in a shared folder the whole cluster can reach. Its root is
 taken from the session: ``crashlake.warehouse.dir`` when set, otherwise the
-``spark.checkpoint.dir`` the cluster names, otherwise Spark's own
-``spark.sql.warehouse.dir``. Each input dataset gets its own sub-folder, so loads
+``spark.checkpoint.dir`` the cluster names. Each input dataset gets its own sub-folder, so loads
 of different inputs never mix.
 
 Writes are idempotent: summaries and full rebuilds overwrite, incremental loads
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def _root(spark: SparkSession) -> str:
-    for key in ("crashlake.warehouse.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    for key in ("crashlake.warehouse.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
@@ -51,11 +50,14 @@ class Warehouse:
         return Warehouse(self.spark, self.path(name))
 
     def exists(self, name: str) -> bool:
-        """True when the table's folder exists, even if it holds no rows yet."""
+        """True when the table can be read. A folder without data files, as an empty
+        or interrupted load leaves it, counts as missing."""
         try:
             self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
-            return exc.getCondition() != "PATH_NOT_FOUND"
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return False
         return True
 
     def read(self, name: str, schema=None) -> DataFrame:
@@ -94,20 +96,19 @@ class Warehouse:
         if not self.exists(name):
             self.overwrite(self.spark.createDataFrame([], schema), name, partition_by)
 
-    def append_new_keys(self, df: DataFrame, name: str, keys) -> DataFrame:
+    def append_new_keys(self, df: DataFrame, name: str, keys, partition_by=None) -> DataFrame:
         """Append the rows of ``df`` whose key is not stored yet and return them.
 
-        The new rows are written to a staging folder first, so the anti-join
-        against the table is settled before the table changes; running the same
-        batch again appends nothing.
+        ``partition_by`` must name the table's partition columns: Spark does not read
+        files back that lie outside them. The new rows are checkpointed first, so the
+        anti-join is settled before the table changes and the returned rows stay
+        readable; running the same batch again appends nothing.
         """
-        keys = list(keys)
-        fresh = unseen_keys(df, self.read(name), keys) if self.exists(name) else df
-        staging = self.path(f"_staging_{name}")
-        fresh.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        staged.write.mode("append").parquet(self.path(name))
-        return self.spark.read.parquet(staging)
+        fresh = unseen_keys(df, self.read(name), list(keys)) if self.exists(name) else df
+        fresh = fresh.checkpoint()
+        writer = fresh.write.mode("append")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.path(name))
+        return fresh
 
 
 def unseen_keys(df: DataFrame, stored: DataFrame, keys) -> DataFrame:

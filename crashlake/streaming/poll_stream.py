@@ -34,9 +34,11 @@ class PollBatch:
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Store the batch's rows and read them back; there may be none."""
         out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.wh.overwrite_partitions(out, name, ["batch_id"])
+        return self.wh.read(name, out.schema).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from crashlake.plans.ingest import _admitted, _earliest
@@ -44,8 +46,7 @@ class PollBatch:
         pages = batch.persist()
         try:
             self._write(P.page_quarantine(pages).drop("body"), QUARANTINE, batch_id)
-            self._write(P.page_records(pages).drop("rec"), RECORDS, batch_id)
-            records = self.wh.read(RECORDS).where(F.col("batch_id") == batch_id).drop("batch_id")
+            records = self._write(P.page_records(pages).drop("rec"), RECORDS, batch_id)
             first = _earliest(_admitted(records), ["fetched_at", "page_id", "position"])
             typed = first.select(*N.typed_incident_columns(), F.col("page_id").alias("first_page_id"))
             if self.wh.exists(INCIDENTS):

@@ -19,13 +19,13 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The live topic through Spark's Kafka source, renamed to the archive's
     columns. A first run starts from the earliest offset; later runs resume
-    from the checkpoint."""
+    from the checkpoint, and stop with an error if the broker no longer holds
+    offsets that were not read yet."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

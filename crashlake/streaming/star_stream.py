@@ -87,7 +87,7 @@ def incident_rows(candidates: DataFrame) -> DataFrame:
         "on_street_name",
         "off_street_name",
         "cross_street_name",
-        first_item_key("vehicle", "vehicle_types").alias("vehicle_type_id"),
+        first_item_key("vehicle", "vehicle_types", keep_null=True).alias("vehicle_type_id"),
         "vehicle_types",
         first_item_key("factor", "contributing_factors").alias("cont_factors_id"),
         "contributing_factors",
@@ -119,6 +119,7 @@ class StarSchemaBatch:
     def _state(self, name: str, batch_id: int, delta: DataFrame) -> DataFrame:
         keys, measures = SUMMARY_STATE[name]
         path = f"_state_{name}"
+        schema = delta.withColumn("batch_id", F.lit(0).cast("long")).select(*keys, *measures, "batch_id").schema
         combined = delta
         previous = f"{path}/batch_id={batch_id - 1}"
         if batch_id > 0 and self.wh.exists(previous):
@@ -134,7 +135,7 @@ class StarSchemaBatch:
         self.wh.overwrite_partitions(
             state.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"]
         )
-        return self.wh.read(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self.wh.read(path, schema).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         staged = M.with_decoded(batch).persist()
