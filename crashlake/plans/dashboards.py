@@ -1,8 +1,8 @@
 """Dashboard jobs over the incidents of the bulk landing.
 
 ``as_of`` defaults to the last day the bundled data covers; pass any date.
-By default a job normalises the landing itself, so its answer never depends
-on what was loaded before. With ``from_store=True`` it reads the stored
+By default a job normalises the landing itself, for the collisions that its period
+can hold, so its answer never depends on what was loaded before. With ``from_store=True`` it reads the stored
 incidents table instead, where the job's date window becomes a partition
 filter on crash year and month: the way to serve a dashboard over a large
 history.
@@ -11,9 +11,12 @@ history.
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlake.operators import dashboard as D
+from crashlake.operators.normalize import normalize_incidents
 from crashlake.plans import landing
+from crashlake.sources.tables import read_landing
 
 DEFAULT_AS_OF = "2025-06-30"
 
@@ -55,7 +58,15 @@ def incidents(spark: SparkSession, data_dir: str, since=None, from_store: bool =
         from crashlake.plans.warehouse import incidents_since
 
         return incidents_since(spark, data_dir, since)
-    return landing.incidents(spark, data_dir)
+    if since is None:
+        return landing.incidents(spark, data_dir)
+    # A collision can only count if one of its deliveries is dated in the period. Only
+    # those collisions are normalised, with all their deliveries, as an earlier one may
+    # decide. Text comparison lets some malformed dates pass, which are refused later.
+    raw = read_landing(spark, data_dir)
+    dated = raw.where(F.col("crash_date") >= since.isoformat()).select("collision_id").distinct()
+    wanted = raw.join(dated, "collision_id", "left_semi").select(*raw.columns)
+    return normalize_incidents(wanted).where(F.col("crash_date") >= F.lit(since))
 
 
 def kpi_accidents(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_store=False) -> DataFrame:

@@ -16,62 +16,61 @@ from crashlake.sources.warehouse import Warehouse
 
 LOADED = "loaded"
 DUPLICATE = "duplicate"
+#: Copies of one landed row that are written out together.
+COPIES_AT_ONCE = 10_000
 
 
 def crash_partitions(df: DataFrame, date_col: str = "crash_date") -> DataFrame:
     return df.withColumns({"crash_year": F.year(date_col), "crash_month": F.month(date_col)})
 
 
-def backfill_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole bulk landing and report each landed row's fate.
-
-    Landed rows are first reduced to distinct versions with a copy count (a
-    partial aggregate, so mass re-deliveries collapse map-side). The earliest
-    admitted version of each collision is loaded; its other copies and every
-    other admitted version are duplicates; refused rows keep their reason. The
-    incidents table (partitioned by crash year and month) and the quarantine
-    table are overwritten, so a rerun, or a rerun after a stop part-way, leaves
-    both as one clean run would.
-    """
+def load_crash_records(spark: SparkSession, data_dir: str) -> None:
+    """Overwrite the incidents table (partitioned by crash year and month) and the
+    quarantine of refused rows from the whole bulk landing. A rerun, or a rerun after
+    a stop part-way, leaves both as one clean run would."""
     raw = read_landing(spark, data_dir)
+    wh = Warehouse.for_dataset(spark, data_dir)
+    wh.overwrite(crash_partitions(N.normalize_incidents(raw)), "incidents", partition_by=["crash_year", "crash_month"])
+    refused = raw.withColumn("reason", N.admission_status()).where(F.col("reason") != N.ADMITTED)
+    wh.overwrite(refused.select(*RECORD_FIELDS, "source_file", "landed_at", "reason"), "quarantine_crash_records")
+
+
+def landing_outcomes(raw: DataFrame) -> DataFrame:
+    """Each landed row's fate: loaded, duplicate, or the reason it was refused.
+
+    Rows are first reduced to distinct versions with a copy count (a partial
+    aggregate, so mass re-deliveries collapse map-side). The earliest admitted version
+    of a collision is loaded once; every other admitted copy is a duplicate. Copies
+    are written out in chunks, so a row landed very often never forms one long list.
+    """
     versions = raw.groupBy(*RECORD_FIELDS, "source_file", "landed_at").agg(
         F.count(F.lit(1)).alias("copies")
     ).withColumns({"status": N.admission_status(), "event_ts": event_time("crash_date", "crash_time")})
     order = ["landed_at"] + RECORD_FIELDS[1:] + ["source_file", "event_ts"]
     admitted = versions.where(F.col("status") == N.ADMITTED)
     winners = admitted.groupBy("collision_id").agg(F.min(F.struct(*order)).alias("w"))
-
-    wh = Warehouse.for_dataset(spark, data_dir)
-    loaded = winners.select("collision_id", *[F.col(f"w.{c}").alias(c) for c in order])
-    inc = crash_partitions(loaded.select(*N.typed_incident_columns()))
-    wh.overwrite(inc, "incidents", partition_by=["crash_year", "crash_month"])
-    refused = versions.where(F.col("status") != N.ADMITTED)
-    copies = F.col("copies").cast("int")
-    wh.overwrite(
-        refused.select(
-            *RECORD_FIELDS, "source_file", "landed_at",
-            F.explode(F.array_repeat(F.col("status"), copies)).alias("reason"),
-        ),
-        "quarantine_crash_records",
+    flagged = versions.join(winners, "collision_id", "left").select(
+        "source_file", "collision_id", "status", "copies", F.coalesce(F.struct(*order) == F.col("w"), F.lit(False)).alias("is_winner")
     )
+    chunks = flagged.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (copies - 1) div {COPIES_AT_ONCE})")))
+    size = F.least(F.lit(COPIES_AT_ONCE), F.col("copies") - F.col("chunk") * COPIES_AT_ONCE).cast("int")
+    other = F.when(F.col("status") == N.ADMITTED, F.lit(DUPLICATE)).otherwise(F.col("status"))
+    first = F.when(F.col("is_winner") & (F.col("chunk") == 0), F.lit(LOADED)).otherwise(other)
+    outcomes = F.concat(F.array(first), F.array_repeat(other, size - 1))
+    return chunks.select("source_file", "collision_id", F.explode(outcomes).alias("outcome"))
 
-    flagged = versions.join(winners, "collision_id", "left").withColumn(
-        "is_winner", F.coalesce(F.struct(*order) == F.col("w"), F.lit(False))
-    )
-    outcomes = F.when(F.col("status") != N.ADMITTED, F.array_repeat(F.col("status"), F.col("copies").cast("int"))).otherwise(
-        F.when(
-            F.col("is_winner"),
-            F.concat(F.array(F.lit(LOADED)), F.array_repeat(F.lit(DUPLICATE), F.col("copies").cast("int") - 1)),
-        ).otherwise(F.array_repeat(F.lit(DUPLICATE), F.col("copies").cast("int")))
-    )
-    return flagged.select("source_file", "collision_id", F.explode(outcomes).alias("outcome"))
+
+def backfill_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole bulk landing and report each landed row's fate."""
+    load_crash_records(spark, data_dir)
+    return landing_outcomes(read_landing(spark, data_dir))
 
 
 def stored_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents table, loaded by :func:`backfill_crash_records` when missing."""
+    """The incidents table, loaded by :func:`load_crash_records` when missing."""
     wh = Warehouse.for_dataset(spark, data_dir)
     if not wh.exists("incidents"):
-        backfill_crash_records(spark, data_dir).count()
+        load_crash_records(spark, data_dir)
     return wh.read("incidents").drop("crash_year", "crash_month")
 
 
@@ -84,7 +83,7 @@ def incidents_since(spark: SparkSession, data_dir: str, since=None) -> DataFrame
     """
     inc = Warehouse.for_dataset(spark, data_dir)
     if not inc.exists("incidents"):
-        backfill_crash_records(spark, data_dir).count()
+        load_crash_records(spark, data_dir)
     df = inc.read("incidents")
     if since is not None:
         y, m = since.year, since.month
@@ -101,7 +100,7 @@ def refresh_summaries(spark: SparkSession, data_dir: str, reload: bool = True) -
     table left by an older load; pass ``reload=False`` to refresh from what is
     stored."""
     if reload:
-        backfill_crash_records(spark, data_dir).count()
+        load_crash_records(spark, data_dir)
     inc = stored_incidents(spark, data_dir)
     wh = Warehouse.for_dataset(spark, data_dir)
     counts = []

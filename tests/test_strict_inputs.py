@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlake.functions import injuries_agree
 from crashlake.operators.dashboard import pct_change
 from crashlake.operators.normalize import normalize_incidents
-from crashlake.plans import warehouse
+from crashlake.plans import dashboards, warehouse
 from crashlake.schemas import API_PAGES_SCHEMA
 from crashlake.sources.json_records import parse, text_field
 from crashlake.sources.tables import read_landing
@@ -76,3 +76,20 @@ def test_poll_stream_goes_on_after_a_batch_of_bad_pages(spark, scratch_dir):
         page.select(*API_PAGES_SCHEMA.fieldNames()).write.mode("append").parquet(f"{scratch_dir}/pages")
         run_poll_stream(page_files_stream(spark, f"{scratch_dir}/pages"), wh, f"{scratch_dir}/checkpoint").awaitTermination()
     assert [r.collision_id for r in wh.read(INCIDENTS).collect()] == ["7"]
+
+
+def test_a_row_landed_many_times_is_reported_in_full(spark, small_dir):
+    row = normalize_incidents(read_landing(spark, small_dir)).select("collision_id").first()[0]
+    copies = read_landing(spark, small_dir).where(F.col("collision_id") == row).limit(1).crossJoin(spark.range(25_000)).drop("id")
+    counts = {r.outcome: r["count"] for r in warehouse.landing_outcomes(copies).groupBy("outcome").count().collect()}
+    assert counts == {"loaded": 1, "duplicate": 24_999}
+
+
+def test_a_period_keeps_the_first_delivery_even_if_it_lies_outside(spark, small_dir, scratch_dir):
+    landed = read_landing(spark, small_dir)
+    one = landed.where("crash_date = '2025-05-20T00:00:00.000' and crash_time = '0:00'").limit(1)
+    one = one if one.count() else landed.limit(1).withColumns({"crash_date": F.lit("2025-05-20"), "crash_time": F.lit("0:00")})
+    # Made up for the test: the collision was first delivered with a date long before the period.
+    earlier = one.withColumns({"crash_date": F.lit("2024-01-02"), "landed_at": F.col("landed_at") - F.expr("interval 1 day")})
+    one.union(earlier.select(*one.columns)).write.parquet(f"{scratch_dir}/crash_records.parquet")
+    assert dashboards.kpi_accidents(spark, scratch_dir, "2025-05-31").first()["current"] in (0, None)
