@@ -12,12 +12,14 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crashlake.llm.storage import read_table, shared_dir, stored
 from crashlake.llm.text_arrays import slices
@@ -51,10 +53,10 @@ def decode_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
-def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _id_counts(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in slices(batches, "ids"):
-        found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
+        found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
         if len(found) > len(total):
             total, found = found, total
         total[: len(found)] += found
@@ -69,27 +71,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     gives files without blocks.
     """
     spark = docs.sparkSession
-    tokens = stored(token_ids(docs, tokenizer_path, end_id), "token-ids")
-    counts = tokens.select("ids").mapInArrow(_id_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    small = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16
+    kind = "<u2" if small else "<u4"  # ids take half the room on their way
+    tokens = stored(token_ids(docs, tokenizer_path, end_id, kind), "token-ids")
+    counts = tokens.select("ids").mapInArrow(partial(_id_counts, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     by_rank = [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]  # one row per id of the vocabulary at most
     spark.createDataFrame(list(enumerate(by_rank)), "rank int, id long").coalesce(1).write.parquet(posixpath.join(path, "ranks"))
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
 
-    kind = "<u2" if len(by_rank) <= 1 << 16 else "<u4"  # texts' ranks take half the room on their way
-
-    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
-            ranks = rank_of[np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")].astype(kind)
-            ends = np.cumsum(batch.column("n_tokens").to_numpy(zero_copy_only=False)) * ranks.itemsize
-            bounds = np.concatenate([[0], ends]).astype(np.int32)
-            ids = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(bounds), pa.py_buffer(ranks)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), ids], ["doc_id", "n_tokens", "ids"])
-
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         for number, batch in enumerate(slices(batches, "ids")):
-            ranks = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
+            ranks = rank_of[np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)]
             control, data = encode_values(ranks)
             doc_ids, lengths = (batch.column(c).to_numpy(zero_copy_only=False).astype("<i8").tobytes() for c in ("doc_id", "n_tokens"))
             row = [part, number, first, len(ranks), doc_ids, lengths, control, data]
@@ -99,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.mapInArrow(ranked, tokens.schema).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
+    ordered = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(posixpath.join(path, "blocks"))
 
 

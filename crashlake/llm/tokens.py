@@ -111,11 +111,11 @@ def tokenizer_of(path: str) -> PieceTokenizer:
     return _tokenizers[path]
 
 
-def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u4") -> DataFrame:
     """Each document's ids with ``end_id`` after the last one.
 
     Takes ``doc_id`` and ``text``. Returns doc_id, n_tokens and ``ids``: unsigned
-    32-bit integers, little-endian, in one binary value. A null or empty text has
+    32-bit integers, little-endian, in one binary value (or of another numpy ``kind``). A null or empty text has
     only the end id.
     """
 
@@ -123,9 +123,9 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         for batch in slices(batches):
             ids, counts = tokenizer_of(tokenizer_path).encode(*packed(batch.column("text")))
             ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id).astype("<u4")
+            ids = np.insert(ids, ends, end_id).astype(kind)
             counts = counts + 1
-            bounds = np.concatenate([[0], np.cumsum(counts) * 4])
+            bounds = np.concatenate([[0], np.cumsum(counts) * ids.itemsize])
             raw = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), raw.cast(pa.binary())], ["doc_id", "n_tokens", "ids"]
