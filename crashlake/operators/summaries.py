@@ -9,6 +9,8 @@ NULL stays NULL.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+CASUALTIES = ["number_of_persons_injured", "number_of_persons_killed"]
+
 SUMMARY_TABLES = {
     "mv_incidents_by_borough_month": "incidents_by_borough_month",
     "mv_top_streets_by_injuries": "top_streets_by_injuries",
@@ -17,29 +19,35 @@ SUMMARY_TABLES = {
 }
 
 
+def borough_months(incidents: DataFrame) -> DataFrame:
+    """Each incident's borough, year and month, with its casualties."""
+    return incidents.select(
+        "borough", F.year("crash_date").alias("year"), F.month("crash_date").alias("month"), *CASUALTIES
+    )
+
+
 def incidents_by_borough_month(incidents: DataFrame) -> DataFrame:
-    return (
-        incidents.groupBy(
-            "borough",
-            F.year("crash_date").alias("year"),
-            F.month("crash_date").alias("month"),
-        )
-        .agg(
-            F.sum("number_of_persons_injured").alias("total_injured"),
-            F.sum("number_of_persons_killed").alias("total_killed"),
-        )
+    return borough_months(incidents).groupBy("borough", "year", "month").agg(
+        F.sum("number_of_persons_injured").alias("total_injured"),
+        F.sum("number_of_persons_killed").alias("total_killed"),
     )
 
 
-def incidents_by_borough_hour(incidents: DataFrame) -> DataFrame:
-    return incidents.groupBy(
+def borough_hours(incidents: DataFrame) -> DataFrame:
+    """Each incident's borough, hour, year, month and weekday, with its casualties."""
+    return incidents.select(
         "borough",
         F.hour("event_ts").alias("hour_of_day"),
         F.year("event_ts").alias("year"),
         F.month("event_ts").alias("month"),
         F.dayofweek("event_ts").alias("day_of_week"),
-    ).agg(
-        F.count("incident_id").alias("total_incidents"),
+        *CASUALTIES,
+    )
+
+
+def incidents_by_borough_hour(incidents: DataFrame) -> DataFrame:
+    return borough_hours(incidents).groupBy("borough", "hour_of_day", "year", "month", "day_of_week").agg(
+        F.count(F.lit(1)).alias("total_incidents"),
         F.sum("number_of_persons_injured").alias("total_injured"),
         F.sum("number_of_persons_killed").alias("total_killed"),
     )
@@ -52,13 +60,8 @@ def filter_has_vehicles(incidents: DataFrame) -> DataFrame:
 def vehicle_occurrences(incidents: DataFrame) -> DataFrame:
     """One row per vehicle of an incident, with its 1-based position."""
     return filter_has_vehicles(incidents).select(
-        F.posexplode("vehicle_types").alias("pos", "vehicle_type"),
-        F.col("number_of_persons_killed"),
-    ).select(
-        "vehicle_type",
-        (F.col("pos") + 1).cast("int").alias("vehicle_position"),
-        "number_of_persons_killed",
-    )
+        F.posexplode("vehicle_types").alias("pos", "vehicle_type"), *CASUALTIES
+    ).select("vehicle_type", (F.col("pos") + 1).cast("int").alias("vehicle_position"), *CASUALTIES)
 
 
 def vehicle_type_incidents(incidents: DataFrame) -> DataFrame:
@@ -75,10 +78,9 @@ def filter_named_street(df: DataFrame, column: str = "on_street_name") -> DataFr
     return df.where(F.col(column).isNotNull() & (F.col(column) != ""))
 
 
-def street_injury_totals(incidents: DataFrame) -> DataFrame:
-    return filter_named_street(incidents).groupBy("on_street_name").agg(
-        F.sum("number_of_persons_injured").alias("total_injured")
-    )
+def named_streets(incidents: DataFrame) -> DataFrame:
+    """The street of each incident that names one, with its casualties."""
+    return filter_named_street(incidents).select("on_street_name", *CASUALTIES)
 
 
 def rank_streets(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -97,7 +99,10 @@ def rank_streets(totals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_streets_by_injuries(incidents: DataFrame, k: int = 10) -> DataFrame:
-    return rank_streets(street_injury_totals(incidents), k)
+    totals = named_streets(incidents).groupBy("on_street_name").agg(
+        F.sum("number_of_persons_injured").alias("total_injured")
+    )
+    return rank_streets(totals, k)
 
 
 def build_summaries(incidents: DataFrame) -> dict:

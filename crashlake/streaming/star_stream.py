@@ -5,25 +5,26 @@ four summaries through a single checkpointed ``foreachBatch``, so the topic is
 read once per micro-batch and the writes happen in a fixed order: quarantine,
 incidents, dimensions, fact, summaries.
 
-Every table written per batch is partitioned by ``batch_id``, and a batch
-overwrites only its own partition. What a batch writes depends only on its
-input and on partitions of earlier batches, so running a batch again (after a
-failure, or on restart from the checkpoint) rewrites the same rows:
-
-* new incidents are the batch's first message per ``incident_id`` whose id no
-  earlier batch stored (an anti-join on the stored ids);
-* a dimension row is stored by the first batch that meets its value;
-* summaries keep their running totals as one state partition per batch, the
-  previous state plus this batch's new incidents, re-aggregated. State size is
-  the number of summary groups (boroughs, months, hours, streets), not the
-  number of incidents, and no Spark state store is involved; late messages
-  simply add to old groups and nothing expires. With no stateful operator in
-  the query, ``spark.sql.shuffle.partitions`` may change between restarts.
+The tables equal the batch jobs over the same messages however the topic is cut
+into micro-batches. When a later batch brings an earlier message of a stored
+incident, that message replaces the stored row.
+
+Rows are stored in the partition of their batch (``batch_id``), and a batch writes
+only its own partitions. What it writes depends only on its input and on earlier
+batches, so running it again after a failure or a restart changes nothing:
+
+* an incident that replaces a stored one names its batch in ``replaced_batch``. The old
+  row stays where it is, and :func:`stored` leaves it out, in the fact table too;
+* a dimension row is stored by the first batch that meets its value. When a replacement
+  takes its last use, it is listed in the dimension's table of retired rows;
+* each summary keeps running totals per batch: those of the batch before, plus the
+  new incidents, minus the replaced ones. They are as many as the summary's groups.
+  Late messages add to old groups and nothing expires.
 """
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions.keys import first_item_key
@@ -49,27 +50,45 @@ ALL_OUTPUTS = frozenset(
     ]
 )
 
-# Summary state: grouping keys and how the measures combine (sums of partial
-# sums keep "NULL when every value is NULL").
-SUMMARY_STATE = {
-    "mv_incidents_by_borough_month": (["borough", "year", "month"], ["total_injured", "total_killed"]),
-    "mv_vehicle_type_incidents": (["vehicle_type", "vehicle_position"], ["total_incidents", "total_killed"]),
+#: The order in which copies of an incident take precedence.
+ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
+
+#: Each dimension's builder and key.
+DIMENSIONS = {
+    "dim_date": (W.dim_date, "date_id"),
+    "dim_location": (W.dim_location, "location_id"),
+    "dim_vehicle": (W.dim_vehicle, "vehicle_id"),
+    "dim_contributing_factor": (W.dim_contributing_factor, "factor_id"),
+}
+
+#: Each summary's rows and the columns that group them.
+SUMMARIES = {
+    "mv_incidents_by_borough_month": (S.borough_months, ["borough", "year", "month"]),
+    "mv_vehicle_type_incidents": (S.vehicle_occurrences, ["vehicle_type", "vehicle_position"]),
     "mv_incidents_by_borough_hour": (
-        ["borough", "hour_of_day", "year", "month", "day_of_week"],
-        ["total_incidents", "total_injured", "total_killed"],
+        S.borough_hours, ["borough", "hour_of_day", "year", "month", "day_of_week"]
     ),
-    "mv_top_streets_by_injuries": (["on_street_name"], ["total_injured"]),
+    "mv_top_streets_by_injuries": (S.named_streets, ["on_street_name"]),
 }
 
+#: Running totals of a summary group. The known counts tell a total of 0 from one
+#: that has no value at all.
+TOTALS = ["total_incidents", "total_injured", "known_injured", "total_killed", "known_killed"]
 
-def _summary_delta(name: str, incidents: DataFrame) -> DataFrame:
-    if name == "mv_incidents_by_borough_month":
-        return S.incidents_by_borough_month(incidents)
-    if name == "mv_vehicle_type_incidents":
-        return S.vehicle_type_incidents(incidents)
-    if name == "mv_incidents_by_borough_hour":
-        return S.incidents_by_borough_hour(incidents)
-    return S.street_injury_totals(incidents)
+
+def signed_totals(rows: DataFrame, keys, sign: int) -> DataFrame:
+    """Totals that ``rows`` add to (``sign`` 1) or take from (-1) their groups."""
+
+    def total(column: Column, name: str) -> Column:
+        return (F.coalesce(column, F.lit(0)) * sign).cast("long").alias(name)
+
+    return rows.groupBy(*keys).agg(
+        total(F.count(F.lit(1)), "total_incidents"),
+        total(F.sum("number_of_persons_injured"), "total_injured"),
+        total(F.count("number_of_persons_injured"), "known_injured"),
+        total(F.sum("number_of_persons_killed"), "total_killed"),
+        total(F.count("number_of_persons_killed"), "known_killed"),
+    )
 
 
 def incident_rows(candidates: DataFrame) -> DataFrame:
@@ -92,12 +111,29 @@ def incident_rows(candidates: DataFrame) -> DataFrame:
         first_item_key("factor", "contributing_factors").alias("cont_factors_id"),
         "contributing_factors",
         *COUNT_FIELDS,
-        "kafka_ts",
-        "kafka_partition",
-        "kafka_offset",
+        *ARRIVAL,
     )
 
 
+def current_rows(warehouse: Warehouse, name: str, batches: Column | None = None) -> DataFrame:
+    """Rows of a table in the given batches (default: all) that none of them retired."""
+    batches = F.lit(True) if batches is None else batches
+    rows = warehouse.read(name, TB.BATCH_TABLES[name]).where(batches)
+    if name in DIMENSIONS:
+        key, retired = DIMENSIONS[name][1], f"retired_{name}"
+        if not warehouse.exists(retired):
+            return rows
+        gone = warehouse.read(retired, TB.RETIRED).where(batches)
+    elif name in ("incidents", "fact_incidents"):
+        key = "incident_id"
+        gone = warehouse.read("incidents", TB.INCIDENTS).where(batches & F.col("replaced_batch").isNotNull())
+        gone = gone.select(F.col(key).alias("row_key"), F.col("replaced_batch").alias("row_batch"))
+    else:
+        return rows
+    same = (rows[key].cast("string") == gone["row_key"]) & (rows["batch_id"] == gone["row_batch"])
+    return rows.join(gone, same, "left_anti")
+
+
 class StarSchemaBatch:
     """The ``foreachBatch`` function of the star-schema stream."""
 
@@ -106,36 +142,26 @@ class StarSchemaBatch:
         self.outputs = frozenset(outputs)
 
     def _earlier(self, name: str, batch_id: int) -> DataFrame:
-        return self.wh.read(name, TB.BATCH_TABLES[name]).where(F.col("batch_id") < batch_id)
+        return current_rows(self.wh, name, F.col("batch_id") < batch_id)
 
     def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        schema = TB.BATCH_TABLES[name]
         out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.wh.overwrite_partitions(out.select(*TB.BATCH_TABLES[name].fieldNames()), name, ["batch_id"])
-        return self.wh.read(name, TB.BATCH_TABLES[name]).where(F.col("batch_id") == batch_id)
-
-    def _new_values(self, df: DataFrame, name: str, keys, batch_id: int) -> DataFrame:
-        return unseen_keys(df, self._earlier(name, batch_id), keys)
-
-    def _state(self, name: str, batch_id: int, delta: DataFrame) -> DataFrame:
-        keys, measures = SUMMARY_STATE[name]
-        path = f"_state_{name}"
-        schema = delta.withColumn("batch_id", F.lit(0).cast("long")).select(*keys, *measures, "batch_id").schema
-        combined = delta
-        previous = f"{path}/batch_id={batch_id - 1}"
-        if batch_id > 0 and self.wh.exists(previous):
-            # Micro-batch ids are consecutive, so the last state is normally
-            # the previous batch's partition, read without a Spark job.
-            combined = self.wh.read(previous).unionByName(delta)
-        elif self.wh.exists(path):
-            prior = self.wh.read(path).where(F.col("batch_id") < batch_id)
-            last = prior.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                combined = prior.where(F.col("batch_id") == last).drop("batch_id").unionByName(delta)
-        state = combined.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        self.wh.overwrite_partitions(
-            state.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"]
+        self.wh.overwrite_partitions(out.select(*schema.fieldNames()), name, ["batch_id"])
+        return self.wh.read(name, schema).where(F.col("batch_id") == batch_id)
+
+    def _first_arrivals(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """Offered incidents that are not stored yet, or arrived before the stored
+        copy; ``replaced_batch`` then tells which batch stored that copy."""
+        held = self._earlier("incidents", batch_id).select(
+            "incident_id", F.struct(*ARRIVAL).alias("held_arrival"), F.col("batch_id").alias("replaced_batch")
+        )
+        held = held.join(offered.select("incident_id"), "incident_id", "left_semi")
+        return (
+            offered.join(held, "incident_id", "left")
+            .where(F.col("replaced_batch").isNull() | (F.struct(*ARRIVAL) < F.col("held_arrival")))
+            .drop("held_arrival")
         )
-        return self.wh.read(path, schema).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         staged = M.with_decoded(batch).persist()
@@ -152,29 +178,28 @@ class StarSchemaBatch:
         self._write_batch(bad, "quarantine_messages", batch_id)
 
         decoded = staged.where(F.col("_decodes"))
-        candidates = incident_rows(M.message_incidents(decoded))
-        fresh = self._new_values(candidates, "incidents", ["incident_id"], batch_id)
-        new = self._write_batch(fresh, "incidents", batch_id)
-
-        dims = {
-            "dim_date": (W.dim_date(new), ["date_id"]),
-            "dim_location": (W.dim_location(new), W.LOCATION_COLUMNS),
-            "dim_vehicle": (W.dim_vehicle(new), ["vehicle_type", "vehicle_position"]),
-            "dim_contributing_factor": (
-                W.dim_contributing_factor(new), ["factor_description", "factor_position"]
-            ),
-        }
-        wanted = [
-            (name, rows, keys)
-            for name, (rows, keys) in dims.items()
-            if name in self.outputs or "fact_incidents" in self.outputs
-        ]
+        offered = incident_rows(M.message_incidents(decoded))
+        new = self._write_batch(self._first_arrivals(offered, batch_id), "incidents", batch_id)
+        copies = new.where(F.col("replaced_batch").isNotNull()).select(
+            "incident_id", F.col("replaced_batch").alias("batch_id")
+        )
+        if copies.isEmpty():
+            self._refresh_star(new, None, batch_id)
+            return
+        earlier = self._earlier("incidents", batch_id)
+        replaced = earlier.join(copies, ["incident_id", "batch_id"], "left_semi").persist()
+        try:
+            self._refresh_star(new, replaced, batch_id)
+        finally:
+            replaced.unpersist()
+
+    def _refresh_star(self, new: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
         # The dimension writes are independent Spark jobs; submitting them
         # together lets the scheduler fill idle executors. All finish before
         # the fact is written.
         self._together(
-            [lambda n=n, r=r, k=k: self._write_batch(self._new_values(r, n, k, batch_id), n, batch_id)
-             for n, r, k in wanted]
+            [lambda n=n: self._refresh_dimension(n, new, replaced, batch_id)
+             for n in DIMENSIONS if n in self.outputs or "fact_incidents" in self.outputs]
         )
         if "fact_incidents" in self.outputs:
             fact = new.select(
@@ -189,12 +214,45 @@ class StarSchemaBatch:
             self._write_batch(fact, "fact_incidents", batch_id)
 
         self._together(
-            [lambda n=n: self._refresh_summary(n, new, batch_id) for n in SUMMARY_STATE if n in self.outputs]
+            [lambda n=n: self._refresh_summary(n, new, replaced, batch_id) for n in SUMMARIES if n in self.outputs]
         )
 
-    def _refresh_summary(self, name: str, new: DataFrame, batch_id: int) -> None:
-        state = self._state(name, batch_id, _summary_delta(name, new))
-        table = S.rank_streets(state) if name == "mv_top_streets_by_injuries" else state
+    def _refresh_dimension(self, name: str, new: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
+        build, key = DIMENSIONS[name]
+        earlier = self._earlier(name, batch_id)
+        self._write_batch(unseen_keys(build(new), earlier, [key]), name, batch_id)
+        if replaced is not None:
+            in_use = build(current_rows(self.wh, "incidents", F.col("batch_id") <= batch_id))
+            unused = unseen_keys(build(replaced), in_use, [key]).select(key)
+            retired = earlier.join(unused, key, "left_semi").select(
+                F.col(key).cast("string").alias("row_key"),
+                F.col("batch_id").alias("row_batch"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
+            )
+            self.wh.overwrite_partitions(retired, f"retired_{name}", ["batch_id"])
+
+    def _refresh_summary(self, name: str, new: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
+        rows_of, keys = SUMMARIES[name]
+        change = signed_totals(rows_of(new), keys, 1)
+        before, after = f"_totals_{name}/{batch_id - 1}", f"_totals_{name}/{batch_id}"
+        if self.wh.exists(before):
+            totals = self.wh.read(before, change.schema)
+        else:
+            # The first batch, or the first one to keep this summary.
+            totals = signed_totals(rows_of(self._earlier("incidents", batch_id)), keys, 1)
+        totals = totals.unionByName(change)
+        if replaced is not None:
+            totals = totals.unionByName(signed_totals(rows_of(replaced), keys, -1))
+        totals = totals.groupBy(*keys).agg(*[F.sum(t).alias(t) for t in TOTALS]).where("total_incidents > 0")
+        self.wh.overwrite(totals, after)
+
+        table = self.wh.read(after, change.schema).withColumns(
+            {
+                "total_injured": F.when(F.col("known_injured") > 0, F.col("total_injured")),
+                "total_killed": F.when(F.col("known_killed") > 0, F.col("total_killed")),
+            }
+        )
+        table = S.rank_streets(table) if name == "mv_top_streets_by_injuries" else table
         self.wh.overwrite(table.select(*TB.SUMMARY_TABLES[name].fieldNames()), name)
 
     @staticmethod
@@ -222,9 +280,9 @@ def run_star_schema_stream(stream: DataFrame, warehouse: Warehouse, checkpoint:
 
 
 def stored(warehouse: Warehouse, name: str) -> DataFrame:
-    """A table as stored by the stream, without its batch column."""
+    """The current rows of a table that the stream keeps, without their batch."""
     if name in TB.BATCH_TABLES:
-        return warehouse.read(name, TB.BATCH_TABLES[name]).drop("batch_id")
+        return current_rows(warehouse, name).drop("batch_id")
     return warehouse.read(name, TB.SUMMARY_TABLES[name])
 
 

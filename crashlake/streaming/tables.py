@@ -20,7 +20,8 @@ INCIDENTS = _schema(
     ("cross_street_name", S), ("vehicle_type_id", S), ("vehicle_types", T.ArrayType(S)),
     ("cont_factors_id", S), ("contributing_factors", T.ArrayType(S)),
     *[(c, I) for c in COUNT_FIELDS],
-    ("kafka_ts", T.TimestampType()), ("kafka_partition", I), ("kafka_offset", L), BATCH,
+    ("kafka_ts", T.TimestampType()), ("kafka_partition", I), ("kafka_offset", L),
+    ("replaced_batch", L), BATCH,
 )
 DIM_DATE = _schema(
     ("date_id", T.TimestampNTZType()), ("crash_date", T.DateType()), ("day_of_week", I),
@@ -48,6 +49,9 @@ BOROUGH_HOUR = _schema(
     ("total_incidents", L), ("total_injured", L), ("total_killed", L),
 )
 
+#: Keys of dimension rows that are no longer used, and the batch that stored them.
+RETIRED = _schema(("row_key", S), ("row_batch", L), BATCH)
+
 BATCH_TABLES = {
     "incidents": INCIDENTS,
     "dim_date": DIM_DATE,

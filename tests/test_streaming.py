@@ -2,6 +2,8 @@
 and restart from the checkpoint, a replayed batch, and equality with the batch
 jobs over the same messages."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from crashlake.operators import star as W
 from crashlake.operators import summaries as S
+from crashlake.schemas import TOPIC_SCHEMA
 from crashlake.sources import messages as M
 from crashlake.sources.tables import read_topic_archive
 from crashlake.sources.warehouse import Warehouse
 from crashlake.streaming import star_stream as SS
+from crashlake.streaming import tables as TB
 from crashlake.streaming.sources import topic_files_stream
 
 from .oracle import spark_rows
@@ -41,6 +45,7 @@ def streamed(spark, odd_dir, tmp_path_factory):
 
 def _batch_tables(topic):
     mi = M.message_incidents(M.decode_messages(topic))
+    fact = W.fact_incidents(SS.incident_rows(mi).withColumn("collision_id", F.lit(None))).drop("collision_id", "vehicle_id")
     return {
         "mv_incidents_by_borough_month": S.incidents_by_borough_month(mi),
         "mv_top_streets_by_injuries": S.top_streets_by_injuries(mi),
@@ -50,6 +55,8 @@ def _batch_tables(topic):
         "dim_location": W.dim_location(mi),
         "dim_vehicle": W.dim_vehicle(mi),
         "dim_contributing_factor": W.dim_contributing_factor(mi),
+        "fact_incidents": fact,
+        "incidents": SS.incident_rows(mi),
     }
 
 
@@ -93,6 +100,40 @@ def test_replayed_batch_changes_nothing(spark, streamed):
     assert before == after
 
 
+def test_an_earlier_copy_that_arrives_late_replaces_the_stored_row(spark, scratch_dir):
+    # Messages made up for the test: (batch, second, incident, borough, vehicles, injured).
+    sent = [
+        (0, 50, "a", "BRONX", ["Taxi"], 4),
+        (0, 51, "b", "QUEENS", ["Sedan", None], None),
+        (0, 52, "c", "QUEENS", [None, "Bus"], 0),
+        (1, 40, "a", "QUEENS", ["Sedan"], None),
+        (1, 59, "b", "BRONX", ["Van"], 9),
+        (2, 30, "a", "BROOKLYN", [], 2),
+        (2, 31, "d", "BRONX", ["Taxi"], 1),
+        (3, 20, "d", "QUEENS", ["Taxi"], 1),
+        (3, 21, "c", "BRONX", ["Sedan"], 3),
+    ]
+    rows = []
+    for offset, (batch, second, incident, borough, vehicles, injured) in enumerate(sent):
+        message = {
+            "incident_id": incident, "crash_date": f"2024-0{batch + 1}-03", "crash_time": "9:05", "borough": borough,
+            "on_street_name": f"{borough} ROAD", "vehicle_types": vehicles, "contributing_factors": vehicles,
+            "number_of_persons_injured": injured,
+        }
+        sent_at = dt.datetime(2024, 5, 1, 6, 0, second, tzinfo=dt.timezone.utc)
+        values = {"kafka_partition": 0, "kafka_offset": offset, "kafka_ts": sent_at, "msg_value": json.dumps(message).encode()}
+        rows.append(tuple(values.get(name) for name in TOPIC_SCHEMA.fieldNames()))
+    topic = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    wh = Warehouse(spark, scratch_dir)
+    TB.create_missing_tables(wh)
+    for batch in [0, 1, 2, 3, 3]:
+        offsets = [n for n, message in enumerate(sent) if message[0] == batch]
+        SS.StarSchemaBatch(wh)(topic.where(F.col("kafka_offset").isin(offsets)), batch)
+        arrived = topic.where(F.col("kafka_offset") <= max(offsets))
+        for name, expected in _batch_tables(arrived).items():
+            assert spark_rows(SS.stored(wh, name).select(*expected.columns)) == spark_rows(expected), (batch, name)
+
+
 def test_intake_stream_equals_the_batch_job(spark, odd_dir, tmp_path):
     from crashlake.plans.ingest import intake_messages
     from crashlake.sources import intake as I
