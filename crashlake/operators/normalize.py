@@ -115,6 +115,12 @@ def earliest_delivery(admitted: DataFrame, order_cols, carry_cols) -> DataFrame:
     return best.select("collision_id", *[F.col(f"r.{c}").alias(c) for c in unique])
 
 
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """The raw row that each admitted collision keeps, with its event time."""
+    admitted = with_event_time(raw).where(F.col("event_ts").isNotNull())
+    return earliest_delivery(admitted, ["landed_at"], ["source_file", "event_ts"])
+
+
 def normalize_incidents(raw: DataFrame, lineage: bool = False) -> DataFrame:
     """Typed incidents, one per ``collision_id`` among admitted rows.
 
@@ -123,8 +129,7 @@ def normalize_incidents(raw: DataFrame, lineage: bool = False) -> DataFrame:
     are smallest. With ``lineage`` the result also carries ``landed_at`` and
     ``source_file`` of the kept row.
     """
-    admitted = with_event_time(raw).where(F.col("event_ts").isNotNull())
-    kept = earliest_delivery(admitted, ["landed_at"], ["source_file", "event_ts"])
+    kept = first_deliveries(raw)
     cols = typed_incident_columns()
     if lineage:
         cols = cols + [F.col("landed_at"), F.col("source_file")]

@@ -57,11 +57,10 @@ def _count_text(c: str):
     return F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*$", 1).try_cast("int")
 
 
-def flatten_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each polled record to the ten-field flat row the poller sends;
-    defaults apply only where the key is absent, and the rows are written to the
-    flat incidents table with a load time."""
-    recs = P.page_records(read_api_pages(spark, data_dir))
+def flat_incidents(pages: DataFrame) -> DataFrame:
+    """Each polled record as the ten-field flat row the poller sends; defaults apply
+    only where the key is absent."""
+    recs = P.page_records(pages)
     rec = F.col("rec")
 
     def field(key, default):
@@ -71,7 +70,7 @@ def flatten_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(has_key(rec, key), _count_text(text_field(rec, key))).otherwise(F.lit(0))
 
     date, time = field("crash_date", ""), field("crash_time", "00:00")
-    flat = recs.select(
+    return recs.select(
         "page_id",
         "position",
         F.concat(date, F.lit("T"), time, F.lit(":00Z")).alias("timestamp"),
@@ -85,8 +84,12 @@ def flatten_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         count("number_of_persons_killed").cast("int").alias("killed_persons"),
         field("vehicle_type_code1", "UNKNOWN").alias("vehicle_type"),
     )
-    wh = Warehouse.for_dataset(spark, data_dir)
-    wh.overwrite(with_load_time(flat), "traffic_incidents")
+
+
+def flatten_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat rows of all polled records, with their load time, and return them."""
+    flat = flat_incidents(read_api_pages(spark, data_dir))
+    Warehouse.for_dataset(spark, data_dir).overwrite(with_load_time(flat), "flat_incidents")
     return flat
 
 

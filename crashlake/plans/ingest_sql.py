@@ -5,7 +5,21 @@ Uses DuckDB's JSON functions over views named after the input tables
 test oracles.
 """
 
-from crashlake.plans.landing_sql import EVENT_TS, TYPED_COLUMNS, _count, _key, _leading, _packed, _unknown
+from crashlake.plans.landing_sql import (
+    DIM_CONTRIBUTING_FACTOR_SQL,
+    DIM_DATE_SQL,
+    DIM_LOCATION_SQL,
+    DIM_VEHICLE_SQL,
+    EVENT_TS,
+    FACT_INCIDENTS_SQL,
+    REFRESH_SUMMARIES_SQL,
+    TYPED_COLUMNS,
+    _count,
+    _key,
+    _leading,
+    _packed,
+    _unknown,
+)
 from crashlake.schemas import COUNT_FIELDS, FACTOR_SLOTS, MESSAGE_FIELDS, RECORD_FIELDS, VEHICLE_SLOTS
 
 _FIELDS = ", ".join(f"json_extract_string(rec, '$.{c}') AS {c}" for c in RECORD_FIELDS)
@@ -146,6 +160,16 @@ _RULES = (
 VALIDATE_STRICT_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT post_id, position, CASE {' '.join(_RULES)} ELSE 'valid' END AS reason FROM carried"""
 
+def intake_record_columns() -> str:
+    """Accepted records as the intake service types them."""
+    return f"""SELECT post_id, position, {_key('intake', 'post_id', 'position')} AS incident_id, {EVENT_TS} AS event_ts,
+  {_unknown('borough')} AS borough, NULLIF(zip_code, '') AS zip_code, {_unknown('on_street_name')} AS on_street_name,
+  {_packed(VEHICLE_SLOTS)} AS vehicle_types, {_packed(FACTOR_SLOTS)} AS contributing_factors,
+  {_count('number_of_persons_injured')} AS number_of_persons_injured,
+  {_count('number_of_persons_killed')} AS number_of_persons_killed
+FROM (SELECT post_id, position, {_FIELDS} FROM carried WHERE status = 'accepted')"""
+
+
 INGEST_INTAKE_POSTS_SQL = f"""WITH {ENVELOPES_CTE},
 raw AS (SELECT post_id, position, {_FIELDS} FROM carried WHERE status = 'accepted')
 SELECT post_id, position,
@@ -255,3 +279,15 @@ SELECT bucket, CAST(count(*) AS BIGINT) AS incidents,
   CAST(count(*) FILTER (WHERE sent_day > last_day(crash_date)) AS BIGINT) AS after_month_end,
   CAST(max(sent_day - crash_date) AS INTEGER) AS max_lag_days
 FROM lagged GROUP BY bucket"""
+
+CREATE_WAREHOUSE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for table, sql in [
+        ("traffic_incidents", f"SELECT * FROM ({FLATTEN_INCIDENTS_SQL}) WHERE ({EVENT_TS}) IS NOT NULL"),
+        ("dim_date", DIM_DATE_SQL),
+        ("dim_location", DIM_LOCATION_SQL),
+        ("dim_vehicle", DIM_VEHICLE_SQL),
+        ("dim_contributing_factor", DIM_CONTRIBUTING_FACTOR_SQL),
+        ("fact_incidents", FACT_INCIDENTS_SQL),
+    ]
+) + f" UNION ALL {REFRESH_SUMMARIES_SQL}"

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from crashlake.functions import injuries_agree
 from crashlake.operators import normalize as N
 from crashlake.operators import summaries as S
+from crashlake.operators import hotspots as H
 from crashlake.operators.audits import audit_primary_keys as _audit_primary_keys
+from crashlake.operators.history import collision_versions
 from crashlake.schemas import COUNT_FIELDS, RECORD_FIELDS
 from crashlake.sources.tables import read_landing
 from crashlake.sources.warehouse import Warehouse
@@ -188,3 +190,19 @@ def filter_known_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlake.operators.star import filter_known_factors as _f
 
     return _f(read_landing(spark, data_dir))
+
+
+def collision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every version of each landed collision with the period it held,
+    so that revised casualty figures can be read as of any time."""
+    history = collision_versions(read_landing(spark, data_dir)).checkpoint()
+    Warehouse.for_dataset(spark, data_dir).overwrite(history, "collision_history")
+    return history.select(
+        "collision_id", "version", "valid_from", "valid_to", "event_ts", "borough",
+        "number_of_persons_injured", "number_of_persons_killed",
+    )
+
+
+def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells of 0.01 degree with their incidents and clustering score."""
+    return H.hotspots(H.positions(N.first_deliveries(read_landing(spark, data_dir))))

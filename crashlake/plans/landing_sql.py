@@ -254,6 +254,31 @@ REFRESH_SUMMARIES_SQL = " UNION ALL ".join(
     ]
 )
 
+_VERSION_ORDER = f"PARTITION BY collision_id ORDER BY landed_at, {_TIE}"
+
+COLLISION_HISTORY_SQL = f"""WITH deliveries AS (
+  SELECT DISTINCT {', '.join(RECORD_FIELDS)}, landed_at, {EVENT_TS} AS event_ts FROM crash_records),
+compared AS (SELECT *, row({', '.join(RECORD_FIELDS)}) AS content FROM deliveries WHERE event_ts IS NOT NULL),
+changed AS (SELECT *, row_number() OVER ({_VERSION_ORDER}) = 1
+                   OR content IS DISTINCT FROM lag(content) OVER ({_VERSION_ORDER}) AS is_new FROM compared)
+SELECT collision_id, CAST(row_number() OVER ({_VERSION_ORDER}) AS INTEGER) AS version, landed_at AS valid_from,
+  lead(landed_at) OVER ({_VERSION_ORDER}) AS valid_to, event_ts, {_unknown('borough')} AS borough,
+  {_count('number_of_persons_injured')} AS number_of_persons_injured,
+  {_count('number_of_persons_killed')} AS number_of_persons_killed
+FROM changed WHERE is_new"""
+
+CRASH_HOTSPOTS_SQL = f"""WITH {INCIDENTS_CTE},
+positions AS (SELECT TRY_CAST(latitude AS DECIMAL(9,6)) AS lat, TRY_CAST(longitude AS DECIMAL(9,6)) AS lon FROM kept_records),
+cells AS (SELECT CAST(floor(lat * 100) AS INTEGER) AS y, CAST(floor(lon * 100) AS INTEGER) AS x, count(*) AS c
+          FROM positions WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0) GROUP BY ALL),
+overall AS (SELECT count(*) AS n, avg(c) AS m, stddev_pop(c) AS d FROM cells),
+near AS (SELECT a.y, a.x, a.c, sum(b.c) AS s, count(*) AS w FROM cells a
+         JOIN cells b ON b.y BETWEEN a.y - 1 AND a.y + 1 AND b.x BETWEEN a.x - 1 AND a.x + 1 GROUP BY ALL)
+SELECT CAST(y / 100.0 AS DECIMAL(5,2)) AS cell_latitude, CAST(x / 100.0 AS DECIMAL(5,2)) AS cell_longitude,
+  c AS incidents, CASE WHEN n > 1 AND d > 0 AND n > w
+    THEN round((s - m * w) / (d * sqrt((n * w - w * w) / (n - 1))), 4) END AS gi_star
+FROM near, overall"""
+
 PUBLISH_INCIDENT_MESSAGES_SQL = f"""WITH {INCIDENTS_CTE}
 SELECT incident_id, CAST(to_json(struct_pack(
   incident_id := incident_id,

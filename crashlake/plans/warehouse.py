@@ -9,11 +9,13 @@ from crashlake.operators import normalize as N
 from crashlake.operators import star as W
 from crashlake.operators.joins import join_star as _join_star
 from crashlake.operators.summaries import build_summaries
+from crashlake.plans.ingest import flat_incidents
 from crashlake.plans.landing import incidents
 from crashlake.schemas import RECORD_FIELDS
-from crashlake.sources.tables import read_landing
-from crashlake.sources.warehouse import Warehouse
+from crashlake.sources.tables import read_api_pages, read_landing
+from crashlake.sources.warehouse import Warehouse, with_load_time
 
+STAR_TABLES = ["dim_date", "dim_location", "dim_vehicle", "dim_contributing_factor", "fact_incidents"]
 LOADED = "loaded"
 DUPLICATE = "duplicate"
 #: Copies of one landed row that are written out together.
@@ -165,12 +167,21 @@ def zip_vehicles_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create every warehouse table that does not exist yet, with its declared
-    columns, and list the tables and their columns."""
-    from crashlake.streaming.tables import create_missing_tables
-
+    """Fill the ten warehouse tables from the landed sources and report the rows that
+    each holds: the flat polled incidents with a real crash time, the star schema and the
+    four summaries. Tables are replaced whole, so a run after a stop part-way leaves what
+    one clean run would."""
     wh = Warehouse.for_dataset(spark, data_dir)
-    return create_missing_tables(wh)
+    polled = flat_incidents(read_api_pages(spark, data_dir)).withColumn(
+        "incident_timestamp", event_time("crash_date", "crash_time")
+    )
+    wh.overwrite(with_load_time(polled.where(F.col("incident_timestamp").isNotNull())), "traffic_incidents")
+    inc = build_star(spark, data_dir)
+    summaries = build_summaries(inc)
+    for table, df in summaries.items():
+        wh.overwrite(df, table)
+    tables = ["traffic_incidents", *STAR_TABLES, *summaries]
+    return spark.createDataFrame([(t, wh.read(t).count()) for t in tables], "table_name string, row_count bigint")
 
 
 def merge_incident_batch(wh: Warehouse, batch: DataFrame, table: str = "incidents") -> DataFrame:

@@ -80,6 +80,11 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        if partition_by and not self.exists(name):
+            # Without rows there is no partition to hold the columns: keep one for them.
+            unset = [f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by]
+            columns = self.spark.createDataFrame([], df.schema).drop(*partition_by)
+            columns.write.parquet(posixpath.join(self.path(name), *unset))
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by) -> None:
         """Replace only the partitions ``df`` holds; a rerun of a batch rewrites its

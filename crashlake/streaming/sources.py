@@ -15,6 +15,16 @@ def topic_files_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return reader.parquet(folder)
 
 
+def published_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages published to a folder as text, one JSON object a line, in the archive's
+    columns. They carry the time at which their file was written, and no offset."""
+    lines = spark.readStream.text(folder)
+    known = {"kafka_ts": F.col("_metadata.file_modification_time"), "msg_value": F.col("value").cast("binary")}
+    return lines.select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields]
+    )
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The live topic through Spark's Kafka source, renamed to the archive's

@@ -3,7 +3,7 @@ tables, on the smallest scale and on the tables with odd rows."""
 
 import pytest
 
-from crashlake.plans import dashboard_sql, dashboards, ingest, ingest_sql, landing, landing_sql, warehouse
+from crashlake.plans import dashboard_sql, dashboards, ingest, ingest_sql, intake_star, landing, landing_sql, warehouse
 
 from .oracle import compare, duck
 
@@ -56,6 +56,10 @@ CASES = {
     "message_duplicate_report": (ingest.message_duplicate_report, ingest_sql.MESSAGE_DUPLICATE_REPORT_SQL),
     "quarantine_report": (ingest.quarantine_report, ingest_sql.QUARANTINE_REPORT_SQL),
     "unify_all_sources": (ingest.unify_all_sources, ingest_sql.UNIFY_ALL_SOURCES_SQL),
+    "create_warehouse": (warehouse.create_warehouse, ingest_sql.CREATE_WAREHOUSE_SQL),
+    "run_intake_to_star": (intake_star.run_intake_to_star, intake_star.INTAKE_TO_STAR_SQL),
+    "collision_history": (landing.collision_history, landing_sql.COLLISION_HISTORY_SQL),
+    "crash_hotspots": (landing.crash_hotspots, landing_sql.CRASH_HOTSPOTS_SQL),
     "message_arrival_lag": (ingest.message_arrival_lag, ingest_sql.MESSAGE_ARRIVAL_LAG_SQL),
 }
 
