@@ -4,14 +4,19 @@ Two sets with a high Jaccard similarity must share one of their first tokens und
 any fixed order of all tokens. Three orders are used. All put rare tokens first, by a
 fixed-size count sketch of the corpus, and break ties by different hashes. The first
 order finds candidates: documents that share a token among their first ones. The
-other two orders then drop pairs that share no first token there. What remains is
-grouped, and the groups' whole sets are compared exactly.
-
-A token that very many documents share, as in large groups of near copies, doesn't
-give all their pairs: its documents form one group, and a comparison within a group
-skips documents that are already joined.
+other two orders then drop pairs that share no first token there, and a bitmap of each
+set drops pairs that differ in too many bits. What remains is grouped, and the groups'
+whole sets are compared exactly.
+
+A token that very many documents share doesn't give all their pairs. Its documents are
+split by parts of their sets: all tokens are dealt into more parts than two similar sets
+have differences, so that at least one part is equal in both. Unlike a single token, a
+part is rarely shared by documents that only have a passage in common. Where very many
+documents share even a part, as in large groups of near copies, they form one group,
+and a comparison within a group skips documents that are already joined.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +33,7 @@ _CODES = lowered_codes()
 #: Counters per row of the sketch, and counters sent together.
 SKETCH = 1 << 19
 PART = 1 << 14
-#: Documents of one token from which on they form a group instead of pairs.
+#: Documents of one token, or one part, that are still paired one by one.
 MOST_PAIRED = 64
 #: Documents compared in one task.
 GROUP_ROWS = 2048
@@ -104,6 +109,42 @@ def first_tokens(tokens: np.ndarray, heat: np.ndarray, percent: int, seed: int)
     return tokens[order[np.argsort(rank[order])]]
 
 
+def size_class(size: int, percent: int) -> int:
+    """Sizes of similar sets are in the same class or in neighbouring ones."""
+    return int(math.log(size) / (1.000001 * math.log(100 / percent))) if percent < 100 else size
+
+
+def most_in_class(kind: int, percent: int) -> tuple[int, int]:
+    """The largest size in a class, and how many tokens two similar sets up to that
+    size have that are not in both."""
+    size = math.ceil((100 / percent) ** (1.000001 * (kind + 1))) if percent < 100 else kind
+    return size, 2 * size * (100 - percent) // (100 + percent)
+
+
+def bitmap(tokens: np.ndarray, kind: int, percent: int) -> np.ndarray:
+    """Bits that each token of the set flips. Two sets differ in no more bits than
+    tokens."""
+    words = most_in_class(kind, percent)[0] // 64 + 1
+    bits = np.bincount((tokens % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def set_parts(tokens: np.ndarray, kind: int, percent: int) -> np.ndarray:
+    """Hashes of the set's parts, of which similar sets have at least one in common.
+
+    There are some parts more than differences, so that not only empty parts can be
+    equal. Empty parts are left out unless the set has so many that they could be the
+    only equal ones, which then holds for both sets."""
+    differences = most_in_class(kind, percent)[1]
+    count = differences + differences // 6 + 5
+    part = (mixed(tokens) % np.uint64(count)).astype(np.int64)
+    sums = np.zeros(count, np.uint64)
+    np.add.at(sums, part, mixed(tokens ^ np.uint64(7)))
+    hashes = mixed(sums + mixed(np.arange(count, dtype=np.uint64) + np.uint64(kind << 32)))
+    empty = np.bincount(part, minlength=count) == 0
+    return hashes if empty.sum() >= count - differences else hashes[~empty]
+
+
 def join_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """Join similar sets of ``left`` with those of ``right``; returns each one's group.
 
@@ -130,26 +171,43 @@ def join_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perce
     return forest.roots(everyone)
 
 
-def _candidates(firsts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents in one group of candidates.
-
-    ``firsts`` has doc_id, size, tokens under the first order, and second and third.
-    Where one token belongs to many documents, each is paired with the smallest."""
-    rows = firsts.select("doc_id", "size", F.posexplode("tokens").alias("place", "token"))
+def _sharing(rows: DataFrame, name: str) -> DataFrame:
+    """The rows (token, doc_id, size, rest) whose token several documents have, with
+    their number (docs) and the smallest of them (hub)."""
     shared = rows.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub")).where("docs > 1")
-    rows = stored(rows.join(shared, "token"), "shared-tokens")
-    many = rows.where(F.col("docs") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
-    few = rows.where(F.col("docs") <= MOST_PAIRED).select("token", "doc_id", "size", "place")
-    other = few.select("token", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place")))
-    # If this is the first common token, no more than the rest of either set can be common.
-    rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    need = percent * (F.col("size") + F.col("other_size"))
-    pairs = few.join(other, "token").where((F.col("doc_id") < F.col("other_doc_id")) & ((100 + percent) * rest >= need))
-    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
-    orders = firsts.select("doc_id", "second", "third")
+    return stored(rows.join(shared, "token"), name)
+
+
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that share a token which few have. ``rest`` is the
+    most that a document can have in common with others if this is the first common
+    token."""
+    few = rows.where(F.col("docs") <= MOST_PAIRED).select("token", "doc_id", "size", "rest")
+    other = few.select("token", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "rest")))
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))
+    pairs = few.join(other, "token").where((F.col("doc_id") < F.col("other_doc_id")) & enough)
+    return pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
+
+
+def _candidates(firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all documents which may be similar.
+
+    ``firsts`` has doc_id, size, tokens under the first order, second and third, the
+    set's class with its bitmaps for this class and the next, and its parts."""
+    tokens = _sharing(firsts.select("doc_id", "size", F.posexplode("tokens").alias("place", "token")).withColumn("rest", F.expr("size - place")).drop("place"), "shared-tokens")
+    crowded = tokens.where(F.col("docs") > MOST_PAIRED).select("doc_id").distinct()
+    parts = firsts.join(crowded, "doc_id", "left_semi").select("doc_id", "size", F.col("size").alias("rest"), F.explode("parts").alias("token"))
+    parts = _sharing(parts, "shared-parts")
+    many = parts.where(F.col("docs") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
+
+    pairs = _pairs(tokens, percent).union(_pairs(parts, percent)).distinct()
+    details = ["size", "second", "third", "class", "bits", "next_bits"]
     for side in ("a", "b"):
-        pairs = pairs.join(orders.select(F.col("doc_id").alias(side), F.col("second").alias(f"{side}2"), F.col("third").alias(f"{side}3")), side)
-    return pairs.where(F.arrays_overlap("a2", "b2") & F.arrays_overlap("a3", "b3")).select("a", "b").union(many)
+        pairs = pairs.join(firsts.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in details)), side)
+    bits = [F.when(F.col(f"{x}_class") < F.col(f"{y}_class"), F.col(f"{x}_next_bits")).otherwise(F.col(f"{x}_bits")) for x, y in ("ab", "ba")]
+    differing = F.aggregate(F.zip_with(*bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    close = (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    return pairs.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third") & close).select("a", "b").union(many)
 
 
 def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,17 +224,22 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = word_sets(*packed(batch.column("text")), words)
+            kinds = [size_class(max(len(s), 1), percent) for s in sets]
+            each = lambda f: [f(s, c).astype(np.int64) if len(s) else [] for s, c in zip(sets, kinds)]
             columns = [
                 batch.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([s.sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
                 pa.array([mixed(s).sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
-                pa.array([first_tokens(s, heat, percent, 1).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                pa.array(kinds, pa.int32()),
+                pa.array(each(lambda s, _: first_tokens(s, heat, percent, 1)), pa.list_(pa.int64())),
                 *(pa.array([first_tokens(s, heat, percent, k).astype(np.int32) if len(s) else [] for s in sets], pa.list_(pa.int32())) for k in (2, 3)),
+                *(pa.array(each(lambda s, c: bitmap(s, c + more, percent)), pa.list_(pa.int64())) for more in (0, 1)),
+                pa.array(each(lambda s, c: np.concatenate([set_parts(s, c + more, percent) for more in (0, 1)])), pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "tokens", "second", "third"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits", "parts"])
 
-    schema = "doc_id long, size long, key long, check long, tokens array<long>, second array<int>, third array<int>"
+    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>, parts array<long>"
     described = stored(docs.mapInArrow(describe, schema), "word-sets")
     equal = stored(described.where("size > 0").groupBy("size", "key", "check").agg(F.min("doc_id").alias("first")), "distinct-sets")
     firsts = described.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
