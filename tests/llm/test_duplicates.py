@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashlake.llm import jaccard
 from crashlake.llm.graph import components
 from crashlake.llm.jaccard import join_similar
 from crashlake.llm.near_vectors import link_vectors
@@ -27,8 +28,10 @@ def groups_of(names, linked):
     return group
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_similar_documents_equal_brute_force(documents, words, percent):
+@pytest.mark.parametrize("words, percent, most_paired", [(3, 90, 64), (5, 80, 64), (5, 80, 2)])
+def test_similar_documents_equal_brute_force(documents, monkeypatch, words, percent, most_paired):
+    """Also where nearly every shared token is too crowded to pair its documents."""
+    monkeypatch.setattr(jaccard, "MOST_PAIRED", most_paired)
     sets = {}
     for r in documents.collect():
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
