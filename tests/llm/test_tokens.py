@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from crashlake.llm.packing import best_fit_plan, pack_documents
-from crashlake.llm.token_counts import WORD_BYTES, WORD_START, count_tokens, vocabulary_scores
+from crashlake.llm.token_counts import BLOCK, WORD_START, TrieCounter, count_tokens, vocabulary_scores
 from crashlake.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
 
 
@@ -70,20 +70,34 @@ def test_token_files_round_trip(spark, documents, tokenizer_dir, scratch_dir, em
     assert sorted((r.doc_id, r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) for r in got) == want
 
 
+def best_split(word, scores):
+    """Number of pieces in the likeliest split of a word, by trying all last pieces."""
+    word, longest = WORD_START + word, max(map(len, scores))
+    best = [(0.0, 0)]
+    for end in range(1, len(word) + 1):
+        options = [(best[end - k][0] + scores[word[end - k : end]], -k, best[end - k][1] + 1) for k in range(1, min(end, longest) + 1) if word[end - k : end] in scores]
+        score, _, count = max(options)
+        best.append((score, count))
+    return best[-1][1]
+
+
 def test_token_counts_equal_the_best_split_of_each_word(documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     scores = vocabulary_scores(path)
-    longest = max(map(len, scores))
-
-    def tokens(word):
-        word = WORD_START + word
-        best = [(0.0, 0)]
-        for end in range(1, len(word) + 1):
-            options = [(best[end - k][0] + scores[word[end - k : end]], -k, best[end - k][1] + 1) for k in range(1, min(end, longest) + 1) if word[end - k : end] in scores]
-            score, _, count = max(options)
-            best.append((score, count))
-        return best[-1][1]
-
     for r, text in [(r, r.text) for r in count_tokens(documents, path).join(documents.select("doc_id", "text"), "doc_id").collect()]:
-        words = [w[i : i + WORD_BYTES] for w in (text or "").encode().split() for i in range(0, len(w), WORD_BYTES)]
-        assert (r.n_words, r.n_tokens) == (len(words), sum(map(tokens, words)))
+        words = (text or "").encode().split()
+        assert (r.n_words, r.n_tokens) == (len(words), sum(best_split(w, scores) for w in words))
+
+
+def test_long_words_are_counted_whole(tokenizer_dir):
+    scores = vocabulary_scores(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    # Made up for the test: text without spaces, an address, and a run longer than a block.
+    chinese = "我们在城市的道路上看到了很多车辆，今天的天气非常好。" * 20
+    address = "https://www.example.org/archive/2024/transportation/collisions/index.html?borough=queens&street=northern+boulevard"
+    run = "internationalisation的道路" * (BLOCK // 25)
+    texts = [chinese, f"see {address} and {address}x", "", run, "short words"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    words, tokens = TrieCounter(scores).count(data, offsets)
+    assert words.tolist() == [1, 4, 0, 1, 2]
+    assert tokens.tolist() == [sum(best_split(w, scores) for w in t.encode().split()) for t in texts]
