@@ -7,6 +7,7 @@ ids of the others.
 """
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,10 @@ _LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 _MARK = np.array([33 <= i < 127 and not chr(i).isalnum() for i in range(256)])
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray, whole: list[tuple[int, int]] = ()) -> np.ndarray:
     """Where texts may be cut without changing their tokens: before white space
-    that follows something else, and before a mark that follows a letter.
+    that follows something else, and before a mark that follows a letter. Each range
+    in ``whole`` is a piece of its own.
 
     White space counts only after a character that is surely none itself: Unicode
     has spaces whose UTF-8 form begins with C2, E1, E2 or E3, and runs of mixed
@@ -39,6 +41,10 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     wide = tail & ((two >= 0xC3) | (two & 0xC0 == 0x80) & ((three >= 0xE4) | (three & 0xC0 == 0x80) & (four >= 0xF0)))
     start[at[plain | wide]] = True
     start[offsets[:-1][offsets[:-1] < len(data)]] = True
+    for first, end in whole:
+        start[first:end] = False
+        start[first] = True
+        start[end : end + 1] = True
     return np.flatnonzero(start)
 
 
@@ -51,7 +57,9 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
+        # Names such as <|endoftext|> have one id wherever a text holds them; the longest one counts.
+        names = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, names))) if names else None
         normalizer = self.tokenizer.normalizer
         folds = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.codes = {"codes": lowered_codes()} if folds else {}
@@ -78,11 +86,18 @@ class PieceTokenizer:
         self.ids[self.used - int(count.sum()) : self.used] = [i for x in found for i in x]
         return first, count
 
+    def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Where the file's added tokens stand; none reaches into the next text."""
+        if self.added is None:
+            return []
+        raw, bounds = data.tobytes(), offsets.tolist()
+        return [found.span() for a, b in zip(bounds, bounds[1:]) for found in self.added.finditer(raw, a, b)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         if self.used > self.keep_ids:
             self.clear()
-        start = piece_starts(data, offsets)
+        start = piece_starts(data, offsets, self._added_tokens(data, offsets))
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
         end = np.append(start[1:], len(data))
@@ -116,7 +131,8 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u
 
     Takes ``doc_id`` and ``text``. Returns doc_id, n_tokens and ``ids``: unsigned
     32-bit integers, little-endian, in one binary value (or of another numpy ``kind``). A null or empty text has
-    only the end id.
+    only the end id. An added token of the file, such as <|endoftext|>, keeps its one
+    id inside a text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

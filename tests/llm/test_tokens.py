@@ -12,12 +12,11 @@ from tokenizers import Tokenizer
 from crashlake.llm.packing import best_fit_plan, pack_documents
 from crashlake.llm.token_counts import BLOCK, WORD_START, TrieCounter, count_tokens, vocabulary_scores
 from crashlake.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
+from crashlake.llm.tokens import PieceTokenizer
 
 
 def library_ids(path, text, end_id):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+    return [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
 def test_packed_pieces_hold_all_tokens_without_gaps(documents, tokenizer_dir):
@@ -36,6 +35,16 @@ def test_packed_pieces_hold_all_tokens_without_gaps(documents, tokenizer_dir):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_inside_texts_have_one_id(tokenizer_dir, name):
+    path = os.path.join(tokenizer_dir, name)
+    # Made up for the test: names of added tokens, whole, in capitals and split over two texts.
+    texts = ["x <|endoftext|> y", "a<|startoftext|><|endoftext|>\u0338b", "<|ENDOFTEXT|> <|endoftext|>", "it's <|endof", "text|>  z", "<|endoftext|>"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, counts = PieceTokenizer(path).encode(data, np.cumsum([0, *(len(t.encode()) for t in texts)]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library_ids(path, t, 0)[:-1] for t in texts]
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 40), max_size=12))
 def test_plan_places_every_item_once(counts):
