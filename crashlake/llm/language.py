@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.folds import hash_order, held_out
@@ -85,29 +85,44 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(np.append(rows, total))], ["bucket", "n"])
 
 
-def fit_languages(docs: DataFrame, sample_rows: int = 3000, sample_chars: int = 20000, clusters: int = 3) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, sample_rows: int = 1000, sample_chars: int = 20000, clusters: int = 3) -> LanguageModel | None:
     """Learn from documents with a language outside the held-out fold.
 
-    Trigrams' document frequencies count all of them. Centroids come from at most
-    ``sample_rows`` rows of at most ``sample_chars`` characters. None without rows.
+    Trigrams' document frequencies count all of them. Each language's centroids come
+    from at most ``sample_rows`` of its own rows, however rare it is, of at most
+    ``sample_chars`` characters. None without rows.
     """
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     found = known.select("text").mapInArrow(_document_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     counts = {r.bucket: r.n for r in found.collect()}  # one row per bucket
-    short = known.where(F.length("text") <= sample_chars)
-    rows = short.orderBy(hash_order(F.col("doc_id"))).select("text", "lang").limit(sample_rows).collect()
-    if not rows:
-        return None
     frequency = np.array([counts.get(k, 0) for k in range(BUCKETS)])
-    model = LanguageModel(sorted({r.lang for r in rows}), np.log((1 + counts[-1]) / (1 + frequency)).astype(np.float32) + 0.01, *[np.zeros(0)] * 3)
-    parts = []
-    for number, language in enumerate(model.languages):
-        texts = pa.array([r.text for r in rows if r.lang == language])
-        vectors = model.vectors(trigram_counts(*packed(texts)))
+    weights = np.log((1 + counts.get(-1, 0)) / (1 + frequency)).astype(np.float32) + 0.01
+    model = LanguageModel([], weights, *[np.zeros(0)] * 3)
+
+    def learned(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("place")
+        vectors = model.vectors(trigram_counts(*packed(sample.column("text").combine_chunks())))
         centroids, nearest = _clustered(vectors, clusters)
         own = (vectors * centroids[nearest]).sum(axis=1)
-        parts += [(c, number, np.quantile(own[nearest == k], 0.005) if (nearest == k).any() else 1.0) for k, c in enumerate(centroids)]
-    model.centroids, model.language_of, model.least = (np.array(x) for x in zip(*parts))
+        least = [float(np.quantile(own[nearest == k], 0.005)) if (nearest == k).any() else 1.0 for k in range(len(centroids))]
+        language = [sample.column("lang")[0].as_py()] * len(centroids)
+        return pa.table({"lang": language, "cluster": range(len(centroids)), "centroid": [c.astype("<f4").tobytes() for c in centroids], "least": least})
+
+    # Hashes are spread evenly, so a language's first rows lie below a limit known from
+    # its size; only about twice the sample is sent, whatever the language's share.
+    short = known.where(F.length("text") <= sample_chars).select("text", "lang", hash_order(F.col("doc_id")).alias("hash"))
+    sizes = short.groupBy("lang").agg(F.count("*").alias("n"))
+    early = (F.col("hash") / F.lit(2.0**64) + 0.5) * F.col("n") < 2 * sample_rows
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    sample = short.join(F.broadcast(sizes), "lang").where(early).select("text", "lang", place.alias("place")).where(F.col("place") <= sample_rows)
+    parts = sample.groupBy("lang").applyInArrow(learned, "lang string, cluster long, centroid binary, least double").collect()
+    if not parts:
+        return None
+    parts.sort(key=lambda r: (r.lang, r.cluster))  # a few rows per language
+    model.languages = sorted({r.lang for r in parts})
+    model.centroids = np.stack([np.frombuffer(r.centroid, "<f4") for r in parts])
+    model.language_of = np.array([model.languages.index(r.lang) for r in parts])
+    model.least = np.array([r.least for r in parts])
     return model
 
 

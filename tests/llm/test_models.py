@@ -27,6 +27,15 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert len(rows) > 1000 and sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.98
 
 
+def test_rare_languages_are_learned(spark):
+    # Made up for the test: one language with 4,000 texts and one with 8.
+    texts = [(i, f"the weather in the city was good on day {i}", "en") for i in range(4000)]
+    texts += [(i, f"på gården växer äpplen och björnbär år {i}", "sv") for i in range(5000, 5008)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = identify_languages(docs.where("lang = 'sv'"), fit_languages(docs, sample_rows=50)).collect()
+    assert [r.nearest for r in found] == ["sv"] * 8
+
+
 def test_models_take_odd_rows(documents):
     rows = score_quality(documents, ByteConvNet()).collect()
     assert len(rows) == documents.count() and all(0 <= r.score <= 1 for r in rows)
