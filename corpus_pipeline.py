@@ -44,8 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics have their target shares."""
-    return mix_sources(docs).where("chosen").select(*COLUMNS)
+    """Draw as many documents as sources, languages and topics with their target shares allow."""
+    return mix_sources(docs, share=None).where("chosen").select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -42,38 +42,57 @@ def flattened_targets(cells: DataFrame, exponents: dict[str, float]) -> dict[str
     return targets
 
 
-def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], share: float, rounds: int = 24, tolerance: float = 1e-3) -> DataFrame:
+def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], share: float | list[float], rounds: int = 24, tolerance: float = 1e-3) -> DataFrame:
     """Fit the cells' weights to the marginals' target shares.
 
     ``cells`` has one row per combination with its ``tokens``; ``targets`` maps a
-    column to rows (column, share). ``share`` is the part of all tokens to draw.
+    column to rows (column, share). ``share`` is the part of all tokens to draw; of
+    several, each has its own fit, told apart by the column ``share``.
     Stops when no weight moves by more than ``tolerance`` of all that is drawn.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    wanted = total * share
+    wanted = total * F.col("share")
     for name, target in targets.items():
         cells = cells.join(target.withColumnRenamed("share", f"{name}_share"), name)
-    fit = checkpointed(cells.withColumns({"weight": F.col("tokens") * F.lit(share), "last": F.lit(0.0)}))
+    cells = cells.withColumn("share", F.explode(F.lit(share if isinstance(share, list) else [share])))
+    fit = checkpointed(cells.withColumns({"weight": F.col("tokens") * F.col("share"), "last": F.lit(0.0)}))
     for _ in range(0, rounds if total else 0, 4):
         for _ in range(4):
             fit = fit.withColumn("last", F.col("weight"))
             for name in targets:
-                scale = F.col(f"{name}_share") * wanted / F.sum("weight").over(Window.partitionBy(name))
+                scale = F.col(f"{name}_share") * wanted / F.sum("weight").over(Window.partitionBy("share", name))
                 fit = fit.withColumn("weight", F.least(F.col("weight") * scale, F.col("tokens").cast("double")))
         fit = checkpointed(fit)
-        if fit.agg(F.max(F.abs(F.col("weight") - F.col("last")))).first()[0] <= tolerance * wanted:
+        if fit.agg(F.max(F.abs(F.col("weight") - F.col("last")) / wanted)).first()[0] <= tolerance:
             break
     return fit
 
 
-def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, share: float = 0.5, seed: int = 17) -> DataFrame:
+def largest_fit(fit: DataFrame, names: list[str], tolerance: float = 1e-3) -> DataFrame:
+    """Of fits for several shares, the one that draws most while its marginals meet
+    their targets within ``tolerance``, or miss them by no more than that above the
+    closest fit where none meets them."""
+    drawn = F.sum("weight").over(Window.partitionBy("share"))
+    misses = None
+    for name in names:
+        sums = fit.groupBy("share", name).agg(F.sum("weight").alias("weight"), F.first(f"{name}_share").alias("target"))
+        miss = sums.select("share", F.abs(F.col("weight") / drawn - F.col("target")).alias("miss"))
+        misses = miss if misses is None else misses.union(miss)
+    found = {r.share: r.miss for r in misses.groupBy("share").agg(F.max("miss").alias("miss")).collect()}  # one row per share
+    least = min(found.values(), default=0.0)
+    limit = tolerance if least <= tolerance else least + tolerance
+    return fit.where(F.col("share") == max((s for s, miss in found.items() if miss <= limit), default=1.0))
+
+
+def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, share: float | None = 0.5, seed: int = 17) -> DataFrame:
     """Add ``topic``, ``n_words``, ``probability`` and ``chosen`` to every document.
 
     Takes doc_id, text, source and lang; other columns pass through, but for those
     with the four added names, which are replaced. A null source or language counts
     as ''. Texts without words get probability 1: they carry no tokens to balance.
     A document is chosen if a hash of its doc_id lies below its probability, so
-    repeated rows share a fate and every run agrees.
+    repeated rows share a fate and every run agrees. ``share`` is the part of all words
+    to draw; None draws as many, in whole percents, as the target shares allow.
     """
     docs = docs.drop("topic", "n_words", "probability", "chosen")
     key = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("source", "lang")} | {"topic": text_topic(F.coalesce("text", F.lit("")))}
@@ -81,7 +100,11 @@ def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, shar
     cells = stored(
         keyed.groupBy(*(F.col(f"_{name}").alias(name) for name in MARGINS)).agg(F.sum("n_words").alias("tokens")).where("tokens > 0"), "cells"
     )
-    fit = fitted_weights(cells, flattened_targets(cells, exponents or FLATTEN), share)
+    targets = flattened_targets(cells, exponents or FLATTEN)
+    if share is None:
+        fit = largest_fit(fitted_weights(cells, targets, [k / 100 for k in range(1, 101)]), list(targets))
+    else:
+        fit = fitted_weights(cells, targets, share)
     rates = stored(fit.select(*(F.col(name).alias(f"_{name}") for name in MARGINS), (F.col("weight") / F.col("tokens")).alias("rate")), "rates")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     return (

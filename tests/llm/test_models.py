@@ -61,6 +61,15 @@ def test_weights_meet_the_target_shares(spark):
             assert got[r[0]] / sum(got.values()) == pytest.approx(r.share, abs=2e-3)
 
 
+def test_mixing_draws_all_that_the_targets_allow(spark):
+    # Source a has 8,000 words and b 2,000. Equal shares allow 4,000 of 10,000; their own shares allow all.
+    docs = spark.createDataFrame([(i, "word " * 10, "a" if i % 5 else "b", "en") for i in range(1000)], "doc_id long, text string, source string, lang string")
+    for power, rates in ((0.0, {"a": 0.25, "b": 1.0}), (1.0, {"a": 1.0, "b": 1.0})):
+        rows = mix_sources(docs, {"source": power, "lang": 1.0, "topic": 1.0}, share=None).select("source", "probability").distinct().collect()
+        assert {r.source: r.probability for r in rows} == pytest.approx(rates, abs=0.01)
+    assert mix_sources(docs.limit(0), share=None).count() == 0
+
+
 def test_mixing_keeps_every_row_and_odd_ones(documents):
     rows = mix_sources(documents).collect()
     assert len(rows) == documents.count()
