@@ -22,8 +22,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.7."""
+    """Drop documents that the quality classifier scores below 0.7. All stay where the
+    labels don't show it both good and bad texts."""
     net = fit_quality(docs, read_table(spark, data_dir, "labels"))
+    if not net.informed:
+        return docs.select(*COLUMNS)
     good = score_quality(docs, net).where("score >= 0.7").select("doc_id")
     return docs.select(*COLUMNS).join(good, "doc_id", "left_semi")
 

@@ -34,6 +34,7 @@ class ByteConvNet:
     def __init__(self, filters: int = 8, width: int = 5, seed: int = 3):
         random = np.random.default_rng(seed)
         self.kinds = _byte_kinds()
+        self.informed = False  # whether it has seen both good and bad texts
         self.weights = {
             "filter": random.normal(0, 0.5, (width, self.kinds.shape[1], filters)).astype(np.float32),
             "bias": np.zeros(filters, np.float32),
@@ -80,6 +81,7 @@ class ByteConvNet:
 
     def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.03) -> "ByteConvNet":
         """Adam on the log loss. A filter learns from its strongest chunk of each text."""
+        self.informed = len(np.unique(labels)) > 1
         random = np.random.default_rng(1)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         width, step = len(self.weights["filter"]), 0
