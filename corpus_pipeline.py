@@ -5,6 +5,7 @@ written as Parquet and read again as the next stage's ``docs``. All stages but t
 last return the columns of ``documents``.
 """
 
+import itertools
 import os
 import posixpath
 
@@ -21,9 +22,23 @@ from crashlake.llm.storage import read_table, stored
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Give every document without a doc_id a number that no other document has."""
+    if docs.where("doc_id is null").isEmpty():
+        return docs
+    docs = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("place")), "identified")
+    for seed in itertools.count():
+        number = F.xxhash64("place", F.lit(seed))  # differs for all places
+        taken = docs.where("doc_id is null").select(number.alias("doc_id")).join(docs.select("doc_id"), "doc_id", "left_semi")
+        if taken.isEmpty():
+            return docs.withColumn("doc_id", F.coalesce("doc_id", number)).drop("place")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.7. All stay where the
-    labels don't show it both good and bad texts."""
+    labels don't show it both good and bad texts. Documents without a doc_id get one
+    here, by which this stage and the later ones know them."""
+    docs = identified(docs)
     net = fit_quality(docs, read_table(spark, data_dir, "labels"))
     if not net.informed:
         return docs.select(*COLUMNS)

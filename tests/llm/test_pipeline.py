@@ -1,11 +1,22 @@
 """Stages of the corpus pipeline on unusual inputs."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_good_texts
+from corpus_pipeline import keep_good_texts, keep_one_of_each_group
 
 
 @pytest.mark.parametrize("labels", [[], [(3, 0), (6, 0), (9, 0), (12, 0)]])
 def test_all_texts_stay_when_labels_teach_nothing(spark, documents, scratch_dir, labels):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
     assert keep_good_texts(spark, documents, scratch_dir).count() == documents.count()
+
+
+def test_documents_without_an_id_are_judged_by_their_text(spark, scratch_dir):
+    texts = [(i if i < 300 else None, f"A calm and well written sentence, number {i}." if i % 2 else f"#$ {i} @@ || ~~ {i} %%", "en", "s", 40) for i in range(310)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = docs.where("doc_id is not null").select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = keep_good_texts(spark, docs, scratch_dir).cache()
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t, *_ in texts if t.startswith("A calm"))
+    assert kept.select("doc_id").distinct().count() == kept.count() == keep_one_of_each_group(spark, kept, scratch_dir).count()
