@@ -116,9 +116,13 @@ def nearest_rows(vectors: DataFrame, is_query, k: int = 5, shard_rows: int = 163
     Every row but the query itself is a candidate; ties go to the smaller vec_id.
     Null vectors and those with null or non-finite components take no part. Fewer
     than k candidates give fewer rows. Returns query_id, rank, vec_id and score.
+
+    A vec_id that stands in several rows is searched once, with the smallest of its
+    usable vectors; as a candidate each of its rows counts.
     """
     narrow = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where("embedding is not null")
-    queries = narrow.where(is_query)
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is the largest
+    queries = narrow.where(is_query).where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards = max(1, math.ceil(narrow.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / query_rows))
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))

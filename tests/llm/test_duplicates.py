@@ -89,6 +89,12 @@ def test_nearest_vectors_equal_brute_force(vectors):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_repeated_query_rows_are_searched_once(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(0, [float("nan"), 0.0]), (0, [None, 0.0])] + [(i, [i / 10, 0.0]) for i in range(1, 9)]
+    got = nearest_rows(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=5).collect()
+    assert sorted((r.rank, r.vec_id) for r in got) == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_search_and_links_of_empty_tables(vectors, documents):
     assert link_vectors(vectors.limit(0)).count() == 0
     assert nearest_rows(vectors.limit(0), F.lit(True)).count() == 0
