@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.graph import Forest, components
 from crashlake.llm.storage import read_table, stored
-from crashlake.llm.text_arrays import SubstringHashes, lowered_codes, mixed, packed, slices, spans
+from crashlake.llm.text_arrays import lowered_codes, mixed, packed, slices, spans, word_hashes
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _CODES = lowered_codes()
@@ -51,7 +51,7 @@ def word_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndar
     starts[inner] = ink[inner]
     ends[inner - 1] = ink[inner - 1]
     start = np.flatnonzero(starts)
-    word = mixed(SubstringHashes(data, _CODES).of(start, np.flatnonzero(ends) + 1))
+    word = mixed(word_hashes(data, start, np.flatnonzero(ends) + 1, _CODES))
     bounds = np.searchsorted(start, offsets)
     factors = mixed(np.arange(101, 101 + words, dtype=np.uint64)) | np.uint64(1)
     count = max(len(word) - words + 1, 0)

@@ -1,5 +1,6 @@
 """Texts of an Arrow batch as one numpy byte array, and hashes of its substrings."""
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +76,30 @@ class SubstringHashes:
         return (self.prefix[width:] - self.prefix[:n]) * self.inverse[:n]
 
 
+#: Longer substrings can be made to collide under hashes modulo 2**64, so words above
+#: this size take another hash.
+LONG_WORD = 256
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """Hashes of ascending ranges that don't overlap. Works through long texts in
+    blocks, so that memory doesn't grow with them."""
+    out = np.zeros(len(start), np.uint64)
+    long = end - start > LONG_WORD
+    for i in np.flatnonzero(long).tolist():
+        digest = hashlib.blake2b(digest_size=8)
+        for a in range(start[i], end[i], SLICE_BYTES):
+            digest.update(codes[data[a : min(a + SLICE_BYTES, end[i])]])
+        out[i] = int.from_bytes(digest.digest(), "little")
+    short = np.flatnonzero(~long)
+    bounds = np.flatnonzero(np.diff(start[short] // SLICE_BYTES, prepend=-1))
+    for a, b in zip(bounds.tolist(), [*bounds[1:].tolist(), len(short)]):
+        some = short[a:b]
+        first = start[some[0]]
+        out[some] = SubstringHashes(data[first : end[some[-1]]], codes).of(start[some] - first, end[some] - first)
+    return out
+
+
 def lowered_codes() -> np.ndarray:
     """Byte codes under which A-Z hash as a-z."""
     codes = _BYTE_CODES.copy()

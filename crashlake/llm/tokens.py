@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.text_arrays import SubstringHashes, lowered_codes, packed, slices, spans
+from crashlake.llm.text_arrays import lowered_codes, packed, slices, spans, word_hashes
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
@@ -52,17 +52,22 @@ class PieceTokenizer:
     """Ids of many texts at once. ``slots`` bounds what is remembered: a piece whose
     slot another one takes is simply tokenized again when it comes back."""
 
-    def __init__(self, path: str, slots: int = 1 << 21, keep_ids: int = 1 << 23):
+    def __init__(self, path: str, slots: int = 1 << 21, keep_ids: int = 1 << 23, plain_names: bool = False):
+        """With ``plain_names`` the names of added tokens are ordinary text."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain_names
         # Names such as <|endoftext|> have one id wherever a text holds them; the longest one counts.
         names = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.added = re.compile(b"|".join(map(re.escape, names))) if names else None
+        self.added = re.compile(b"|".join(map(re.escape, names))) if names and not plain_names else None
         normalizer = self.tokenizer.normalizer
         folds = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.codes = {"codes": lowered_codes()} if folds else {}
+        self._remember(slots, keep_ids)
+
+    def _remember(self, slots: int, keep_ids: int) -> None:
         self.shift = np.uint64(64 - int(slots).bit_length() + 1)
         self.slots, self.keep_ids = slots, keep_ids
         self.clear()
@@ -74,10 +79,16 @@ class PieceTokenizer:
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
 
+    def _ids_of(self, pieces: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return piece_starts(data, offsets, self._added_tokens(data, offsets))
+
     def _tokenized(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = data.tobytes()
         pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist())]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = self._ids_of(pieces)
         count = np.fromiter(map(len, found), np.int32, len(found))
         first = self.used + np.cumsum(count, dtype=np.int64) - count
         self.used += int(count.sum())
@@ -97,11 +108,11 @@ class PieceTokenizer:
         """All ids in a row, and how many each text has."""
         if self.used > self.keep_ids:
             self.clear()
-        start = piece_starts(data, offsets, self._added_tokens(data, offsets))
+        start = self._starts(data, offsets)
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
         end = np.append(start[1:], len(data))
-        key = SubstringHashes(data, **self.codes).of(start, end) ^ (end - start).astype(np.uint64)
+        key = word_hashes(data, start, end, **self.codes) ^ (end - start).astype(np.uint64)
         slot = ((key * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
         first, count = self.first[slot], self.count[slot]
         new = np.flatnonzero(self.key[slot] != key)
