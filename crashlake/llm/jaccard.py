@@ -9,6 +9,8 @@ set drops pairs that differ in too many bits. What remains is grouped, and the g
 whole sets are compared exactly.
 
 A token that very many documents share doesn't give all their pairs. Its documents are
+first split by the size of their sets, which is alike in similar ones. This is enough for
+passages that documents of all sizes have in common. Where it isn't, documents are
 split by parts of their sets: all tokens are dealt into more parts than two similar sets
 have differences, so that at least one part is equal in both. Unlike a single token, a
 part is rarely shared by documents that only have a passage in common. Where very many
@@ -172,7 +174,7 @@ def join_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perce
 
 
 def _sharing(rows: DataFrame, name: str) -> DataFrame:
-    """The rows (token, doc_id, size, rest) whose token several documents have, with
+    """The rows (token, doc_id, size, rest, ...) whose token several documents have, with
     their number (docs) and the smallest of them (hub)."""
     shared = rows.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub")).where("docs > 1")
     return stored(rows.join(shared, "token"), name)
@@ -194,13 +196,16 @@ def _candidates(firsts: DataFrame, percent: int) -> DataFrame:
 
     ``firsts`` has doc_id, size, tokens under the first order, second and third, the
     set's class with its bitmaps for this class and the next, and its parts."""
-    tokens = _sharing(firsts.select("doc_id", "size", F.posexplode("tokens").alias("place", "token")).withColumn("rest", F.expr("size - place")).drop("place"), "shared-tokens")
-    crowded = tokens.where(F.col("docs") > MOST_PAIRED).select("doc_id").distinct()
+    tokens = firsts.select("doc_id", "size", "class", F.posexplode("tokens").alias("place", "token")).withColumn("rest", F.expr("size - place")).drop("place")
+    tokens = _sharing(tokens, "shared-tokens")
+    sized = tokens.where(F.col("docs") > MOST_PAIRED).withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
+    sized = _sharing(sized.select(F.xxhash64("token", "class").alias("token"), "doc_id", "size", "rest"), "shared-tokens-by-size")
+    crowded = sized.where(F.col("docs") > MOST_PAIRED).select("doc_id").distinct()
     parts = firsts.join(crowded, "doc_id", "left_semi").select("doc_id", "size", F.col("size").alias("rest"), F.explode("parts").alias("token"))
     parts = _sharing(parts, "shared-parts")
     many = parts.where(F.col("docs") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
 
-    pairs = _pairs(tokens, percent).union(_pairs(parts, percent)).distinct()
+    pairs = _pairs(tokens, percent).union(_pairs(sized, percent)).union(_pairs(parts, percent)).distinct()
     details = ["size", "second", "third", "class", "bits", "next_bits"]
     for side in ("a", "b"):
         pairs = pairs.join(firsts.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in details)), side)

@@ -84,7 +84,7 @@ def largest_fit(fit: DataFrame, names: list[str], tolerance: float = 1e-3) -> Da
     return fit.where(F.col("share") == max((s for s, miss in found.items() if miss <= limit), default=1.0))
 
 
-def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, share: float | None = 0.5, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, share: float | None = 0.5, seed: int = 17, least_share: float = 0.01) -> DataFrame:
     """Add ``topic``, ``n_words``, ``probability`` and ``chosen`` to every document.
 
     Takes doc_id, text, source and lang; other columns pass through, but for those
@@ -92,7 +92,9 @@ def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, shar
     as ''. Texts without words get probability 1: they carry no tokens to balance.
     A document is chosen if a hash of its doc_id lies below its probability, so
     repeated rows share a fate and every run agrees. ``share`` is the part of all words
-    to draw; None draws as many, in whole percents, as the target shares allow.
+    to draw; None draws as many, in whole percents, as the target shares allow, but no
+    less than ``least_share``: below that, a small source is drawn whole and stays short
+    of its share, so that it can't shrink the sample further.
     """
     docs = docs.drop("topic", "n_words", "probability", "chosen")
     key = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("source", "lang")} | {"topic": text_topic(F.coalesce("text", F.lit("")))}
@@ -102,7 +104,7 @@ def mix_sources(docs: DataFrame, exponents: dict[str, float] | None = None, shar
     )
     targets = flattened_targets(cells, exponents or FLATTEN)
     if share is None:
-        fit = largest_fit(fitted_weights(cells, targets, [k / 100 for k in range(1, 101)]), list(targets))
+        fit = largest_fit(fitted_weights(cells, targets, [k / 100 for k in range(round(100 * least_share), 101)]), list(targets))
     else:
         fit = fitted_weights(cells, targets, share)
     rates = stored(fit.select(*(F.col(name).alias(f"_{name}") for name in MARGINS), (F.col("weight") / F.col("tokens")).alias("rate")), "rates")

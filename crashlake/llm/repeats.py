@@ -10,7 +10,7 @@ the common parts it has found byte by byte. Passages around one anchor are equal
 where their left and right parts lie in the same run of the two sorted lists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -262,19 +262,20 @@ def _occurrences(anchor, doc_id, place, before, after, parts, text) -> pa.Record
     return pa.RecordBatch.from_arrays([*columns, text], ["anchor", "doc_id", "place", "before", "after", "slices", "text"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROWS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROWS, keep: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a passage of ``length`` bytes that also starts
     earlier: in a document with a smaller doc_id, or earlier in the same one.
 
-    Takes doc_id and text; other columns are ignored. Returns doc_id, n_bytes,
-    ``removed`` (the ranges cut, as start and end), ``kept`` (the bytes left) and
-    ``text`` (the same without characters that were cut in half). A null text has no
+    Takes doc_id and text; of other columns those named in ``keep`` go along with their
+    rows. Returns doc_id, n_bytes, ``removed`` (the ranges cut, as start and end), ``kept``
+    (the bytes left) and ``text`` (the same without characters that were cut in half). A null text has no
     bytes. Rows that repeat a doc_id count as one place and are all treated alike; rows without
     one lose nothing. An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
+    kept_columns = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.schema[2:])
     nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
-    found = _repeats(docs, length, task_rows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = _repeats(docs.select("doc_id", "text"), length, task_rows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -290,9 +291,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROW
                 removed.append([{"start": p, "end": q} for p, q in ranges])
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             columns = [batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary()), pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept", "text"])
+            columns += [batch.column(name) for name in keep]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept", "text", *keep])
 
-    schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text string"
+    schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text string" + kept_columns
     # Both joins deal out the same documents, so Spark sends their texts only once.
     nameless = nameless.select("*", *(F.lit(None).cast("array<long>").alias(c) for c in ("starts", "ends")))
     return docs.join(found, "doc_id", "left").mapInArrow(cut, schema).union(nameless.mapInArrow(cut, schema))

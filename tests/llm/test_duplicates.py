@@ -43,6 +43,14 @@ def test_similar_documents_equal_brute_force(documents, monkeypatch, words, perc
     assert len(set(groups.values())) < len(groups) - 20
 
 
+def test_colliding_words_are_told_apart(spark):
+    # Two words of 2,048 letters whose polynomial hashes modulo 2**64 are equal.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["one two " + "".join(letters[b] for b in bits) for letters in ("ab", "ba")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.component_id for r in join_similar(docs, words=3, percent=90).collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("task_rows", [40_000, 3])
 def test_repeats_equal_brute_force(documents, task_rows):
     """Also where the occurrences of one passage are compared part by part."""

@@ -45,6 +45,15 @@ def test_added_tokens_inside_texts_have_one_id(tokenizer_dir, name):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library_ids(path, t, 0)[:-1] for t in texts]
 
 
+def test_colliding_words_keep_their_own_ids(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    # Two words of 2,048 letters whose polynomial hashes modulo 2**64 are equal.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["".join(letters[b] for b in bits) for letters in ("ab", "ba")]
+    ids, counts = PieceTokenizer(path).encode(np.frombuffer("".join(texts).encode(), np.uint8), np.array([0, 2048, 4096]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library_ids(path, t, 0)[:-1] for t in texts]
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 40), max_size=12))
 def test_plan_places_every_item_once(counts):
