@@ -56,14 +56,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages of 100 bytes or more that stand earlier in the corpus, and
     documents of which nothing is left."""
-    cut = remove_repeats(docs).where((F.size("removed") == 0) | (F.length("text") > 0))
-    cut = cut.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
-    return docs.select("doc_id", "lang", "source").join(cut, "doc_id").select(*COLUMNS)
+    cut = remove_repeats(docs, keep=["lang", "source"]).where((F.size("removed") == 0) | (F.length("text") > 0))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw as many documents as sources, languages and topics with their target shares allow."""
-    return mix_sources(docs, share=None).where("chosen").select(*COLUMNS)
+    """Draw as many documents as sources, languages and topics with their target shares
+    allow, and three fifths of all words at least, however small a source is."""
+    return mix_sources(docs, share=None, least_share=0.6).where("chosen").select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
