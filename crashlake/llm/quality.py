@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.folds import hash_order, held_out
@@ -113,15 +113,28 @@ class ByteConvNet:
         return self
 
 
+def sampled_text(limit: int, chunks: int = 8) -> Column:
+    """A text, or chunks from all over it where it has more than ``limit`` characters."""
+    size = limit // chunks
+    step = (F.length("text") - size) / (chunks - 1)
+    parts = [F.substring("text", (step * k).cast("int") + 1, F.lit(size)) for k in range(chunks)]
+    return F.when(F.length("text") <= limit, F.col("text")).otherwise(F.concat(*parts))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 800, sample_chars: int = 4000) -> ByteConvNet:
-    """Fit on at most ``sample_rows`` labelled documents of at most ``sample_chars``
-    characters, outside the held-out fold. Without any, every score is 0.5."""
-    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("labelled"), "quality")
+    """Fit on at most ``sample_rows`` labelled documents outside the held-out fold, and on
+    ``sample_chars`` characters of each. Without any, every score is 0.5."""
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("labelled"), "quality")
+    # Hashes are spread evenly, so the first rows lie below a limit known from the number
+    # of labels; about twice the sample is read, however many labels there are.
+    order = hash_order(F.col("labelled"))
+    found = known.join(docs.select("doc_id"), F.col("doc_id") == F.col("labelled"), "left_semi").count()
+    early = known.where((order / F.lit(2.0**64) + 0.5) * found < 2 * sample_rows + 100)
     rows = (
-        docs.where(~held_out(F.col("doc_id")) & (F.length("text") <= sample_chars))
-        .select("doc_id", "text")
-        .join(known, F.col("doc_id") == F.col("labelled"))
-        .orderBy(hash_order(F.col("doc_id")))
+        docs.where("text is not null")
+        .select("doc_id", sampled_text(sample_chars).alias("text"))
+        .join(early, F.col("doc_id") == F.col("labelled"))
+        .orderBy(order)
         .limit(sample_rows)
         .collect()
     )
