@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm.storage import read_table
+from crashlake.llm.storage import read_table, stored
 from crashlake.llm.text_arrays import mixed, packed, slices, spans, word_hashes
 
 #: What the transducer writes for a byte.
@@ -129,7 +129,7 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     Every document is first counted as a copy; those with the smallest doc_id of their
     text are then moved over. So a text with very many copies is one row per task."""
     kinds = ["part", "fails", "good", "toxic"]
-    rows = rows.groupBy("digest", "doc_id", *kinds).agg(F.count("*").alias("n"))
+    rows = stored(rows.groupBy("digest", "doc_id", *kinds).agg(F.count("*").alias("n")), "failed-filters")
     copy = F.col("fails").bitwiseOR(F.lit(16)).alias("fails")
     named = rows.where("doc_id is not null")
     first = named.groupBy("digest", "doc_id").agg(F.collect_list(F.struct(*kinds, "n")).alias("rows"))
