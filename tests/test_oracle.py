@@ -3,7 +3,7 @@ tables, on the smallest scale and on the tables with odd rows."""
 
 import pytest
 
-from crashlake.plans import dashboard_sql, dashboards, ingest, ingest_sql, intake_star, landing, landing_sql, warehouse
+from crashlake.plans import analysis, analysis_sql, dashboard_sql, dashboards, ingest, ingest_sql, intake_star, landing, landing_sql, warehouse
 
 from .oracle import compare, duck
 
@@ -60,6 +60,11 @@ CASES = {
     "run_intake_to_star": (intake_star.run_intake_to_star, intake_star.INTAKE_TO_STAR_SQL),
     "collision_history": (landing.collision_history, landing_sql.COLLISION_HISTORY_SQL),
     "crash_hotspots": (landing.crash_hotspots, landing_sql.CRASH_HOTSPOTS_SQL),
+    "infer_boroughs": (analysis.infer_boroughs, analysis_sql.INFER_BOROUGHS_SQL),
+    "secondary_crashes": (analysis.secondary_crashes, analysis_sql.SECONDARY_CRASHES_SQL),
+    "reconcile_topic_with_landing": (analysis.reconcile_topic_with_landing, analysis_sql.RECONCILE_TOPIC_WITH_LANDING_SQL),
+    "figures_as_known": (analysis.figures_as_known, analysis_sql.FIGURES_AS_KNOWN_SQL),
+    "crash_patterns": (analysis.crash_patterns, analysis_sql.CRASH_PATTERNS_SQL),
     "message_arrival_lag": (ingest.message_arrival_lag, ingest_sql.MESSAGE_ARRIVAL_LAG_SQL),
 }
 
