@@ -19,11 +19,11 @@ and a comparison within a group skips documents that are already joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.graph import Forest, components
@@ -173,10 +173,10 @@ def join_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perce
     return forest.roots(everyone)
 
 
-def _sharing(rows: DataFrame, name: str) -> DataFrame:
+def _sharing(rows: DataFrame, name: str, **more: Column) -> DataFrame:
     """The rows (token, doc_id, size, rest, ...) whose token several documents have, with
-    their number (docs) and the smallest of them (hub)."""
-    shared = rows.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub")).where("docs > 1")
+    their number (docs) and ``more`` about them."""
+    shared = rows.groupBy("token").agg(F.count("*").alias("docs"), *(c.alias(n) for n, c in more.items())).where("docs > 1")
     return stored(rows.join(shared, "token"), name)
 
 
@@ -191,18 +191,19 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
 
 
-def _candidates(firsts: DataFrame, percent: int) -> DataFrame:
+def _candidates(firsts: DataFrame, parts_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs (a, b) that connect all documents which may be similar.
 
-    ``firsts`` has doc_id, size, tokens under the first order, second and third, the
-    set's class with its bitmaps for this class and the next, and its parts."""
+    ``firsts`` has doc_id, size, tokens under the first order, second and third, and the
+    set's class with its bitmaps for this class and the next. ``parts_of`` gives the
+    parts of some documents' sets; only those with crowded tokens need them."""
     tokens = firsts.select("doc_id", "size", "class", F.posexplode("tokens").alias("place", "token")).withColumn("rest", F.expr("size - place")).drop("place")
     tokens = _sharing(tokens, "shared-tokens")
     sized = tokens.where(F.col("docs") > MOST_PAIRED).withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
     sized = _sharing(sized.select(F.xxhash64("token", "class").alias("token"), "doc_id", "size", "rest"), "shared-tokens-by-size")
     crowded = sized.where(F.col("docs") > MOST_PAIRED).select("doc_id").distinct()
-    parts = firsts.join(crowded, "doc_id", "left_semi").select("doc_id", "size", F.col("size").alias("rest"), F.explode("parts").alias("token"))
-    parts = _sharing(parts, "shared-parts")
+    parts = parts_of(crowded).select("doc_id", "size", F.col("size").alias("rest"), F.explode("parts").alias("token"))
+    parts = _sharing(parts, "shared-parts", hub=F.min("doc_id"))
     many = parts.where(F.col("docs") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
 
     pairs = _pairs(tokens, percent).union(_pairs(sized, percent)).union(_pairs(parts, percent)).distinct()
@@ -240,15 +241,22 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                 pa.array(each(lambda s, _: first_tokens(s, heat, percent, 1)), pa.list_(pa.int64())),
                 *(pa.array([first_tokens(s, heat, percent, k).astype(np.int32) if len(s) else [] for s in sets], pa.list_(pa.int32())) for k in (2, 3)),
                 *(pa.array(each(lambda s, c: bitmap(s, c + more, percent)), pa.list_(pa.int64())) for more in (0, 1)),
-                pa.array(each(lambda s, c: np.concatenate([set_parts(s, c + more, percent) for more in (0, 1)])), pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits", "parts"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits"])
 
-    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>, parts array<long>"
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = word_sets(*packed(batch.column("text")), words)
+            kinds = [size_class(max(len(s), 1), percent) for s in sets]
+            parts = [np.concatenate([set_parts(s, c + more, percent) for more in (0, 1)]).astype(np.int64) if len(s) else [] for s, c in zip(sets, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "size", "parts"])
+
+    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>"
     described = stored(docs.mapInArrow(describe, schema), "word-sets")
     equal = stored(described.where("size > 0").groupBy("size", "key", "check").agg(F.min("doc_id").alias("first")), "distinct-sets")
     firsts = described.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = components(_candidates(firsts, percent))
+    parts_of = lambda crowded: docs.join(crowded, "doc_id", "left_semi").mapInArrow(split, "doc_id long, size long, parts array<long>")
+    groups = components(_candidates(firsts, parts_of, percent))
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("slices"), F.count("*").alias("n"))
     groups = stored(groups.join(sizes, "component"), "candidate-groups")
