@@ -70,3 +70,15 @@ SELECT list_transform(list_filter(found, lambda x: x[1] = 'a'), lambda x: x[2:])
   list_transform(list_filter(found, lambda x: x[1] = 'b'), lambda x: x[2:]) AS contributing_factors,
   incidents, incidents / total / chance AS lift
 FROM frequent JOIN chances USING (found) WHERE len(found) > 1"""
+
+NOWCAST_INCIDENTS_SQL = f"""WITH {INCIDENTS_CTE},
+delays AS (
+  SELECT date_diff('month', crash_date, DATE '2025-06-30') AS age, greatest(date_diff('month', crash_date, landed_at::DATE), 0) AS delay
+  FROM incidents WHERE crash_date <= DATE '2025-06-30' AND landed_at::DATE <= DATE '2025-06-30'),
+months AS (SELECT unnest(range(0, max(age) + 1)) AS age FROM delays),
+growth AS (
+  SELECT m.age AS k, coalesce(count(*) FILTER (delay <= m.age + 1) / nullif(count(*) FILTER (delay <= m.age), 0), 1) AS g
+  FROM months m JOIN delays d ON d.age > m.age GROUP BY 1),
+landed AS (SELECT m.age, count(d.age) AS landed FROM months m LEFT JOIN delays d USING (age) GROUP BY 1)
+SELECT CAST(DATE '2025-06-01' - to_months(CAST(age AS INTEGER)) AS DATE) AS bucket, landed,
+  landed * coalesce((SELECT product(g) FROM growth WHERE k >= age), 1) AS expected FROM landed"""

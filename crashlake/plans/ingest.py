@@ -48,7 +48,8 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.overwrite(P.page_records(pages).drop("rec"), "poll_records")
     recs = wh.read("poll_records")
     first = _earliest(_admitted(recs), ["fetched_at", "page_id", "position"])
-    typed = first.select(*N.typed_incident_columns(), F.col("page_id").alias("first_page_id"))
+    # The result must outlive the stored records, which the next run replaces.
+    typed = first.select(*N.typed_incident_columns(), F.col("page_id").alias("first_page_id")).checkpoint()
     wh.append_new_keys(typed, "poll_incidents", ["collision_id"])
     return typed.select(*POLL_COLUMNS)
 

@@ -64,6 +64,7 @@ CASES = {
     "secondary_crashes": (analysis.secondary_crashes, analysis_sql.SECONDARY_CRASHES_SQL),
     "reconcile_topic_with_landing": (analysis.reconcile_topic_with_landing, analysis_sql.RECONCILE_TOPIC_WITH_LANDING_SQL),
     "figures_as_known": (analysis.figures_as_known, analysis_sql.FIGURES_AS_KNOWN_SQL),
+    "nowcast_incidents": (analysis.nowcast_incidents, analysis_sql.NOWCAST_INCIDENTS_SQL),
     "crash_patterns": (analysis.crash_patterns, analysis_sql.CRASH_PATTERNS_SQL),
     "message_arrival_lag": (ingest.message_arrival_lag, ingest_sql.MESSAGE_ARRIVAL_LAG_SQL),
 }

@@ -33,6 +33,12 @@ def test_backfill_twice_leaves_the_same_tables(spark, small_dir):
     )
 
 
+def test_poll_incidents_stay_readable_after_the_next_run(spark, odd_dir):
+    first = ingest.ingest_api_pages(spark, odd_dir)
+    again = ingest.ingest_api_pages(spark, odd_dir)
+    assert spark_rows(first) == spark_rows(again) != []
+
+
 def test_merge_skips_stored_keys_and_reruns_cleanly(spark, small_dir, scratch_dir):
     from crashlake.operators.normalize import normalize_incidents
 
