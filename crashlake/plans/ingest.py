@@ -282,6 +282,21 @@ def message_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.message_incidents(M.decode_messages(topic)).select(*MESSAGE_INCIDENT_COLUMNS)
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish undecodable messages again whose only fault is how their counts are written;
+    the others stay in the table ``quarantine_lost_messages``. Returns each one's outcome."""
+    found = M.repaired_messages(read_topic_archive(spark, data_dir)).checkpoint()
+    wh = Warehouse.for_dataset(spark, data_dir)
+    published = found.where("_repaired").select(_message_struct({k: F.col(k) for k in MESSAGE_FIELDS}).alias("value"))
+    published.write.mode("overwrite").text(wh.path("topic_recovered_messages"))
+    lost = found.where("not _repaired").select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value", F.col("_text").alias("raw_text"))
+    wh.overwrite(lost, "quarantine_lost_messages")
+    return found.select(
+        "kafka_partition", "kafka_offset", F.when(F.col("_repaired"), "recovered").otherwise("lost").alias("outcome"),
+        "incident_id", "event_ts", "borough", "number_of_persons_injured", "number_of_persons_killed",
+    )
+
+
 def message_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident ids carried by two or more decoded messages, with how many
     distinct payloads they carried. Messages are first reduced to distinct

@@ -13,9 +13,9 @@ quarantined with its partition, offset and raw value, never counted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.functions import event_time
+from crashlake.functions import casualty_count, event_time
 from crashlake.schemas import COUNT_FIELDS, MESSAGE_ARRAY_FIELDS, MESSAGE_FIELDS, MESSAGE_SCHEMA, MESSAGE_TEXT_FIELDS
-from crashlake.sources.json_records import is_object, json_type, parse
+from crashlake.sources.json_records import is_object, is_text_or_number, json_type, parse, text_field
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 STRING_LIST_TYPES = ["ARRAY<STRING>", "ARRAY<VOID>"]
@@ -108,10 +108,41 @@ def message_incidents(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _repaired_struct(v: Column) -> Column:
+    """Whether a message only writes its counts in another way, and its fields with those
+    counts read as the intake service reads them."""
+    ok = is_object(v) & (json_type(v, "$.incident_id") == "STRING")
+    for k in MESSAGE_ARRAY_FIELDS:
+        ok = ok & _list_ok(v, k)
+    for k in COUNT_FIELDS:
+        t = json_type(v, f"$.{k}")
+        ok = ok & (t.isNull() | (t == "VOID") | is_text_or_number(v, k))
+    fields = []
+    for f in MESSAGE_SCHEMA.fields:
+        text = text_field(v, f.name)
+        count = F.when(text.isNotNull(), casualty_count(text))
+        value = count if f.name in COUNT_FIELDS else F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString())
+        fields.append(value.alias(f.name))
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("_repaired"), *fields)
+
+
+def repaired_messages(topic: DataFrame) -> DataFrame:
+    """Messages that do not decode, with ``_repaired`` and, where that is true, the 22
+    fields and ``event_ts``. Repeats are kept. A count given as text or number is its
+    leading integer; one that is absent or null stays NULL."""
+    bad = with_decoded(topic).where(~F.col("_decodes")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value", "_text")
+    parsed = F.when(F.is_valid_utf8("_text"), parse("_text"))
+    staged = bad.withColumn("_v", parsed).select(*bad.columns, F.explode(F.array(_repaired_struct(F.col("_v")))).alias("_d"))
+    repaired = F.col("_d._repaired")
+    fields = [F.when(repaired, F.col(f"_d.{k}")).alias(k) for k in MESSAGE_FIELDS]
+    return staged.select(*bad.columns, repaired.alias("_repaired"), *fields).withColumn("event_ts", event_time("crash_date", "crash_time"))
+
+
 __all__ = [
     "MESSAGE_TEXT_FIELDS",
     "decode_messages",
     "message_incidents",
     "quarantined_messages",
+    "repaired_messages",
     "with_decoded",
 ]
