@@ -37,6 +37,9 @@ SKETCH = 1 << 19
 PART = 1 << 14
 #: Documents of one token, or one part, that are still paired one by one.
 MOST_PAIRED = 64
+#: Sets at least this similar have few parts, which are kept beside them. Below, parts would
+#: take more room than the texts, and are made again for the documents that need them.
+FEW_PARTS_PERCENT = 90
 #: Documents compared in one task.
 GROUP_ROWS = 2048
 
@@ -227,6 +230,15 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     heat = token_heat(docs, words)
 
+    keep_parts = percent >= FEW_PARTS_PERCENT
+
+    def all_parts(tokens: np.ndarray) -> np.ndarray:
+        """The set's parts in its own size class and the next."""
+        if not len(tokens):
+            return np.zeros(0, np.int64)
+        kind = size_class(len(tokens), percent)
+        return np.concatenate([set_parts(tokens, kind + more, percent) for more in (0, 1)]).astype(np.int64)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = word_sets(*packed(batch.column("text")), words)
@@ -241,21 +253,26 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                 pa.array(each(lambda s, _: first_tokens(s, heat, percent, 1)), pa.list_(pa.int64())),
                 *(pa.array([first_tokens(s, heat, percent, k).astype(np.int32) if len(s) else [] for s in sets], pa.list_(pa.int32())) for k in (2, 3)),
                 *(pa.array(each(lambda s, c: bitmap(s, c + more, percent)), pa.list_(pa.int64())) for more in (0, 1)),
+                pa.array([all_parts(s) if keep_parts else None for s in sets], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits", "parts"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = word_sets(*packed(batch.column("text")), words)
-            kinds = [size_class(max(len(s), 1), percent) for s in sets]
-            parts = [np.concatenate([set_parts(s, c + more, percent) for more in (0, 1)]).astype(np.int64) if len(s) else [] for s, c in zip(sets, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "size", "parts"])
+            parts = pa.array([all_parts(s) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), parts], ["doc_id", "size", "parts"])
 
-    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>"
+    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>, parts array<long>"
     described = stored(docs.mapInArrow(describe, schema), "word-sets")
     equal = stored(described.where("size > 0").groupBy("size", "key", "check").agg(F.min("doc_id").alias("first")), "distinct-sets")
     firsts = described.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    parts_of = lambda crowded: docs.join(crowded, "doc_id", "left_semi").mapInArrow(split, "doc_id long, size long, parts array<long>")
+
+    def parts_of(crowded: DataFrame) -> DataFrame:
+        if keep_parts:
+            return firsts.join(crowded, "doc_id", "left_semi").select("doc_id", "size", "parts")
+        return docs.join(crowded, "doc_id", "left_semi").mapInArrow(split, "doc_id long, size long, parts array<long>")
+
     groups = components(_candidates(firsts, parts_of, percent))
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("slices"), F.count("*").alias("n"))
