@@ -82,14 +82,16 @@ def fact_columns():
     ]
 
 
-def fact_incidents(incidents: DataFrame) -> DataFrame:
-    """One row per incident: its four dimension keys, eight counts and a 1."""
+def fact_incidents(incidents: DataFrame, *carried: str) -> DataFrame:
+    """One row per incident: its four dimension keys, eight counts and a 1, then any
+    ``carried`` columns of the incidents."""
     return incidents.select(
         "collision_id",
         "incident_id",
         *fact_columns(),
         *COUNT_FIELDS,
         F.lit(1).alias("number_of_incidents"),
+        *carried,
     )
 
 

@@ -256,17 +256,31 @@ REFRESH_SUMMARIES_SQL = " UNION ALL ".join(
 
 _VERSION_ORDER = f"PARTITION BY collision_id ORDER BY landed_at, {_TIE}"
 
-COLLISION_HISTORY_SQL = f"""WITH deliveries AS (
+_VERSIONS_CTE = f"""deliveries AS (
   SELECT DISTINCT {', '.join(RECORD_FIELDS)}, landed_at, {EVENT_TS} AS event_ts FROM crash_records),
 compared AS (SELECT *, row({', '.join(RECORD_FIELDS)}) AS content FROM deliveries WHERE event_ts IS NOT NULL),
 changed AS (SELECT *, row_number() OVER ({_VERSION_ORDER}) = 1
-                   OR content IS DISTINCT FROM lag(content) OVER ({_VERSION_ORDER}) AS is_new FROM compared)
+                   OR content IS DISTINCT FROM lag(content) OVER ({_VERSION_ORDER}) AS is_new FROM compared)"""
+
+COLLISION_HISTORY_SQL = f"""WITH {_VERSIONS_CTE}
 SELECT collision_id, CAST(row_number() OVER ({_VERSION_ORDER}) AS INTEGER) AS version, landed_at AS valid_from,
   lead(landed_at) OVER ({_VERSION_ORDER}) AS valid_to, event_ts, {_unknown('borough')} AS borough,
   {_count('number_of_persons_injured')} AS number_of_persons_injured,
   {_count('number_of_persons_killed')} AS number_of_persons_killed
 FROM changed WHERE is_new"""
 
+#: The last version of each revised collision, beside the casualties first reported.
+REVISED_COLLISIONS_SQL = f"""WITH {_VERSIONS_CTE},
+versions AS (SELECT collision_id, CAST(row_number() OVER ({_VERSION_ORDER}) AS INTEGER) AS version, event_ts,
+    {_unknown('borough')} AS borough, {_unknown('on_street_name')} AS on_street_name,
+    {_count('number_of_persons_injured')} AS injured, {_count('number_of_persons_killed')} AS killed
+  FROM changed WHERE is_new),
+latest AS (SELECT collision_id, max(version) AS version FROM versions GROUP BY collision_id HAVING max(version) > 1)
+SELECT collision_id, version, v.event_ts, v.borough, v.on_street_name, f.injured AS previous_injured,
+  v.injured AS number_of_persons_injured, f.killed AS previous_killed, v.killed AS number_of_persons_killed
+FROM latest JOIN versions v USING (collision_id, version)
+JOIN versions f ON f.collision_id = latest.collision_id AND f.version = 1"""
+
 CRASH_HOTSPOTS_SQL = f"""WITH {INCIDENTS_CTE},
 positions AS (SELECT TRY_CAST(latitude AS DECIMAL(9,6)) AS lat, TRY_CAST(longitude AS DECIMAL(9,6)) AS lon FROM kept_records),
 cells AS (SELECT CAST(floor(lat * 100) AS INTEGER) AS y, CAST(floor(lon * 100) AS INTEGER) AS x, count(*) AS c
