@@ -35,6 +35,7 @@ from crashlake.schemas import COUNT_FIELDS
 from crashlake.sources import messages as M
 from crashlake.sources.warehouse import Warehouse, unseen_keys
 from crashlake.streaming import tables as TB
+from crashlake.streaming.merging import read_batches
 
 ALL_OUTPUTS = frozenset(
     [
@@ -118,7 +119,7 @@ def incident_rows(candidates: DataFrame) -> DataFrame:
 def current_rows(warehouse: Warehouse, name: str, batches: Column | None = None) -> DataFrame:
     """Rows of a table in the given batches (default: all) that none of them retired."""
     batches = F.lit(True) if batches is None else batches
-    rows = warehouse.read(name, TB.BATCH_TABLES[name]).where(batches)
+    rows = read_batches(warehouse, name).where(batches)
     if name in DIMENSIONS:
         key, retired = DIMENSIONS[name][1], f"retired_{name}"
         if not warehouse.exists(retired):
@@ -126,7 +127,7 @@ def current_rows(warehouse: Warehouse, name: str, batches: Column | None = None)
         gone = warehouse.read(retired, TB.RETIRED).where(batches)
     elif name in ("incidents", "fact_incidents"):
         key = "incident_id"
-        gone = warehouse.read("incidents", TB.INCIDENTS).where(batches & F.col("replaced_batch").isNotNull())
+        gone = read_batches(warehouse, "incidents").where(batches & F.col("replaced_batch").isNotNull())
         gone = gone.select(F.col(key).alias("row_key"), F.col("replaced_batch").alias("row_batch"))
     else:
         return rows
