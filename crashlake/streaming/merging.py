@@ -12,6 +12,7 @@ One merger works on a warehouse at a time. The stream may run meanwhile.
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,14 @@ LOG_COLUMNS = "table_name string, first_batch bigint, last_batch bigint, row_cou
 def merged_ranges(wh: Warehouse, name: str) -> list:
     """The merged ranges that make up a table now, the newest first. The log has one line
     for each merge."""
-    if not wh.exists(LOG):
+    try:
+        log = wh.read(LOG, LOG_COLUMNS)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     ranges = []
-    lines = wh.read(LOG).where(F.col("table_name") == name).collect()
+    lines = log.where(F.col("table_name") == name).collect()
     for line in sorted(lines, key=lambda r: (-r.last_batch, r.first_batch)):
         if not ranges or line.last_batch < ranges[-1].first_batch:
             ranges.append(line)
