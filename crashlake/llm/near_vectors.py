@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.folds import hash_order
@@ -42,11 +42,9 @@ def block_bounds(width: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _usable() -> Column:
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
-        F.col("embedding").isNotNull() & fine & F.exists("embedding", lambda x: x != 0)
-    )
+    return F.col("embedding").isNotNull() & fine & F.exists("embedding", lambda x: x != 0)
 
 
 def linked_pairs(unit: np.ndarray, home: np.ndarray, left: np.ndarray, right: np.ndarray, block: int, cosine: float, tile: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,9 +81,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, slice_rows: int = 3276
     rows with a cosine of at least ``cosine``), component_id (the smallest vec_id
     reachable over links) and kept (whether that is its own). Null and zero vectors
     and those with null or non-finite components link with nothing; vectors of
-    different lengths don't link. Equal vectors are compared once, for all copies.
+    different lengths don't link. Equal vectors are compared once, for all copies. Rows
+    that repeat a vec_id each count as a vector of their own.
     """
-    usable = _usable(vectors)
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    usable = vectors.where(_usable())
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     total = distinct.count()
     sample = distinct.orderBy(hash_order(F.col("vec_id"))).limit(min(most_pivots, math.ceil(total / slice_rows))).select("embedding").toArrow()
@@ -154,7 +154,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, slice_rows: int = 3276
         "linked-vectors",
     )
     linked = usable.join(known, "embedding").select("vec_id", "n_links", "component_id")
-    alone = vectors.select(F.col("vec_id").cast("long")).join(usable.select("vec_id"), "vec_id", "left_anti")
+    alone = vectors.where(~_usable())
     return linked.union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 

@@ -14,16 +14,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.storage import read_table
-from crashlake.llm.text_arrays import SubstringHashes, mixed, packed, slices, spans
+from crashlake.llm.text_arrays import SLICE_BYTES, SubstringHashes, mixed, packed, slices, spans
 
 #: Bytes of an anchor.
 ANCHOR = 24
 #: Occurrences of one anchor that are sorted together; more are compared part by part.
 TASK_ROWS = 40_000
+#: Anchors whose passages are looked through at once.
+BLOCK = 1 << 14
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -48,10 +51,14 @@ def anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == rank)
     # Passages before the first or after the last one that holds the place count as edge.
     lowest = np.concatenate([edge, least, edge])
-    own = lowest[at[:, None] + np.arange(width)] == rank[at][:, None]
-    inside = (at[:, None] + np.arange(width) >= width - 1) & (at[:, None] + np.arange(width) < width - 1 + len(least))
-    own &= inside
-    return at, at - (width - 1) + own.argmax(axis=1), at - own[:, ::-1].argmax(axis=1)
+    first, last = np.empty_like(at), np.empty_like(at)
+    for a in range(0, len(at), BLOCK):
+        some = at[a : a + BLOCK]
+        passage = some[:, None] + np.arange(width)
+        own = (lowest[passage] == rank[some][:, None]) & (passage >= width - 1) & (passage < width - 1 + len(least))
+        first[a : a + BLOCK] = some - (width - 1) + own.argmax(axis=1)
+        last[a : a + BLOCK] = some - own[:, ::-1].argmax(axis=1)
+    return at, first, last
 
 
 class SuffixOrder:
@@ -163,6 +170,21 @@ def merged_ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[
     return doc[first], start[first], (reach[last] - base[first])
 
 
+def _segments(batch: pa.RecordBatch, length: int, segment: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """The batch's doc_ids, bytes and offsets. Texts above ``segment`` bytes follow one by
+    one in segments, with the place where each starts: memory doesn't grow with a text.
+    Every passage of ``length`` bytes is in exactly one of them."""
+    ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+    long = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False) > segment
+    if not long.all():
+        yield ids[~long], *packed(batch.column("text").filter(pa.array(~long))), 0
+    for row in np.flatnonzero(long).tolist():
+        data, _ = packed(batch.column("text").slice(row, 1))
+        for start in range(0, len(data) - length + 1, segment):
+            part = data[start : start + segment + length - 1]
+            yield ids[row : row + 1], part, np.array([0, len(part)]), start
+
+
 def _batch_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[SubstringHashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the bytes; of every anchor its text's row, its place in the bytes, how
     many bytes its passages have before it, and how many from it on."""
@@ -174,18 +196,19 @@ def _batch_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return hashes, row, at + offsets[row], at - first, last + length - at
 
 
-def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
+def _repeats(docs: DataFrame, length: int, task_rows: int, segment: int) -> DataFrame:
     """Ranges (doc_id, start, end) that together cover all repeated passages."""
     reach = length - ANCHOR
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, row, at, _, _ = _batch_anchors(*packed(batch.column("text")), length)
+        for texts in (t for batch in slices(batches) for t in _segments(batch, length, segment)):
+            names, data, offsets, _ = texts
+            hashes, row, at, _, _ = _batch_anchors(data, offsets, length)
             key = hashes.of(at, at + ANCHOR)
             order = np.lexsort((key, row))
             new = np.flatnonzero((np.diff(row[order], prepend=-1) != 0) | (np.diff(key[order], prepend=key[order][:1]) != 0))
             count = np.diff(np.append(new, len(order)))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[row[order[new]]]
+            ids = names[row[order[new]]]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(key[order[new]].view(np.int64)), pa.array(count, pa.int64())], ["doc_id", "anchor", "n"])
 
     found = docs.mapInArrow(find, "doc_id long, anchor long, n long")
@@ -195,8 +218,8 @@ def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
     wanted = wanted.select("doc_id", F.col("wanted.anchor").alias("anchors"), F.col("wanted.slices").alias("slices"))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = packed(batch.column("text"))
+        for batch, texts in ((b, t) for b in slices(batches) for t in _segments(b, length, segment)):
+            ids, data, offsets, origin = texts
             hashes, row, at, before, after = _batch_anchors(data, offsets, length)
             key = hashes.of(at, at + ANCHOR)
             wanted = [batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("anchors", "slices")]
@@ -205,14 +228,13 @@ def _repeats(docs: DataFrame, length: int, task_rows: int) -> DataFrame:
             where = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             some = np.flatnonzero(keys[where] == key)
             parts = wanted[1][one][where]
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             order = some[np.lexsort((at[some] - offsets[row[some]], ids[row[some]]))]
             row, at, key, parts, before, after = (x[order] for x in (row, at, key, parts, before, after))
-            # Where the same surroundings stand earlier in this batch, all is repeated; only the first go on.
+            # Where the same surroundings stand earlier in these texts, all is repeated; only the first go on.
             whole = mixed(hashes.of(at - before, at + after) + (before * 1000 + after).astype(np.uint64))
             _, first, which = np.unique(whole, return_index=True, return_inverse=True)
             first = first[which]
-            place = at - offsets[row]
+            place = origin + at - offsets[row]
             later = np.flatnonzero((ids[row[first]] != ids[row]) | (place[first] != place))
             doc, start, end = merged_ranges(row[later], (place - before)[later], (place + after)[later])
             kept = np.flatnonzero(first == np.arange(len(at)))
@@ -262,7 +284,7 @@ def _occurrences(anchor, doc_id, place, before, after, parts, text) -> pa.Record
     return pa.RecordBatch.from_arrays([*columns, text], ["anchor", "doc_id", "place", "before", "after", "slices", "text"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROWS, keep: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROWS, keep: Sequence[str] = (), segment: int = SLICE_BYTES) -> DataFrame:
     """Remove every byte covered by a passage of ``length`` bytes that also starts
     earlier: in a document with a smaller doc_id, or earlier in the same one.
 
@@ -270,12 +292,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROW
     rows. Returns doc_id, n_bytes, ``removed`` (the ranges cut, as start and end), ``kept``
     (the bytes left) and ``text`` (the same without characters that were cut in half). A null text has no
     bytes. Rows that repeat a doc_id count as one place and are all treated alike; rows without
-    one lose nothing. An empty table gives no rows.
+    one lose nothing. An empty table gives no rows. Texts above ``segment`` bytes are
+    searched piece by piece, with the same result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
     kept_columns = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.schema[2:])
     nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
-    found = _repeats(docs.select("doc_id", "text"), length, task_rows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = _repeats(docs.select("doc_id", "text"), length, task_rows, segment).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+import re
 import tempfile
 import uuid
 
@@ -21,10 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only where the session names
-    none (a local run) a folder of this machine is made and set."""
+    """The folder named in ``spark.checkpoint.dir``. Where a local run names none, a
+    folder of this machine is made and set; on a cluster that is an error, as its
+    executors could not see such a folder."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="crashlake-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -51,9 +51,10 @@ def test_colliding_words_are_told_apart(spark):
     assert sorted(r.component_id for r in join_similar(docs, words=3, percent=90).collect()) == [0, 1]
 
 
-@pytest.mark.parametrize("task_rows", [40_000, 3])
-def test_repeats_equal_brute_force(documents, task_rows):
-    """Also where the occurrences of one passage are compared part by part."""
+@pytest.mark.parametrize("task_rows, segment", [(40_000, 2 << 20), (3, 2 << 20), (40_000, 130)])
+def test_repeats_equal_brute_force(documents, task_rows, segment):
+    """Also where the occurrences of one passage are compared part by part, and where
+    texts are searched in segments."""
     seen, want = set(), {}
     for r in sorted(documents.collect(), key=lambda r: r.doc_id):
         data = (r.text or "").encode()
@@ -63,10 +64,22 @@ def test_repeats_equal_brute_force(documents, task_rows):
                 gone[at : at + 100] = True
             seen.add(data[at : at + 100])
         want[r.doc_id] = (len(data), np.frombuffer(data, np.uint8)[~gone].tobytes())
-    got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in remove_repeats(documents, task_rows=task_rows).collect()}
+    got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in remove_repeats(documents, task_rows=task_rows, segment=segment).collect()}
     assert got == want
 
 
+def test_one_byte_repeated_for_megabytes(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("repeat('a', 5000000)").alias("text"))
+    row = remove_repeats(docs).first()
+    assert (row.n_bytes, row.text, [tuple(r) for r in row.removed]) == (5_000_000, "a", [(1, 5_000_000)])
+
+
+def test_a_vector_id_with_and_without_numbers_keeps_both_rows(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (2, [1.0, 0.1])]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 0, 1), (1, 1, 1), (2, 1, 1)]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(2)
