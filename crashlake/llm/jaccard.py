@@ -19,7 +19,7 @@ and a comparison within a group skips documents that are already joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,27 +131,20 @@ def bitmap(tokens: np.ndarray, kind: int, percent: int) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def set_parts(tokens: np.ndarray, kind: int, percent: int) -> pa.Array:
-    """Hashes of the set's parts, of which similar sets have at least one in common, at
-    the same place.
+def set_parts(tokens: np.ndarray, kind: int, percent: int) -> np.ndarray:
+    """Hashes of the set's parts, of which similar sets have at least one in common.
 
     There are some parts more than differences, so that not only empty parts can be
-    equal. Empty parts are null unless the set has so many that they could be the
-    only equal ones, which then holds for both sets. Half a hash is enough, as parts are
-    only compared at one place of one size class."""
-    if not len(tokens):
-        return pa.array([], pa.int32())
+    equal. Empty parts are left out unless the set has so many that they could be the
+    only equal ones, which then holds for both sets."""
     differences = most_in_class(kind, percent)[1]
     count = differences + differences // 6 + 5
     part = (mixed(tokens) % np.uint64(count)).astype(np.int64)
     sums = np.zeros(count, np.uint64)
     np.add.at(sums, part, mixed(tokens ^ np.uint64(7)))
+    hashes = mixed(sums + mixed(np.arange(count, dtype=np.uint64) + np.uint64(kind << 32)))
     empty = np.bincount(part, minlength=count) == 0
-    return pa.array(mixed(sums).astype(np.int32), mask=empty & (empty.sum() < count - differences))
-
-
-def _lists(rows: list[pa.Array]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), pa.concat_arrays(rows))
+    return hashes if empty.sum() >= count - differences else hashes[~empty]
 
 
 def join_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -198,33 +191,30 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
 
 
-def _parts(sets: DataFrame) -> DataFrame:
-    """A row (token, doc_id, size, rest) for each part of the sets, in their own size class
-    and the next."""
-    own, following = F.struct("class", "parts"), F.struct((F.col("class") + 1).alias("class"), F.col("next_parts").alias("parts"))
-    classed = sets.select("doc_id", "size", F.inline(F.array(own, following)))
-    parts = classed.select("doc_id", "size", "class", F.posexplode("parts").alias("place", "part")).where("part is not null")
-    return parts.select(F.xxhash64("class", "place", "part").alias("token"), "doc_id", "size", F.col("size").alias("rest"))
-
-
-def _candidates(firsts: DataFrame, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, firsts: DataFrame, parts_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs (a, b) that connect all documents which may be similar.
 
-    ``firsts`` has doc_id, size, tokens under the first order, second and third, and the
-    set's class with its bitmaps and parts for this class and the next. Only documents
-    with crowded tokens need their parts."""
-    tokens = firsts.select("doc_id", "size", "class", F.posexplode("tokens").alias("place", "token")).withColumn("rest", F.expr("size - place")).drop("place")
+    ``sets`` has doc_id, size, tokens under the first order, second and third, and the
+    set's class with its bitmaps for this class and the next. ``firsts`` names one
+    document of each distinct set, which stands for the others. ``parts_of`` gives the
+    parts of some documents' sets; only those with crowded tokens need them."""
+    tokens = sets.join(firsts, "doc_id", "left_semi").select("doc_id", "size", "class", F.posexplode("tokens").alias("place", "token")).withColumn("rest", F.expr("size - place")).drop("place")
     tokens = _sharing(tokens, "shared-tokens")
     sized = tokens.where(F.col("docs") > MOST_PAIRED).withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
     sized = _sharing(sized.select(F.xxhash64("token", "class").alias("token"), "doc_id", "size", "rest"), "shared-tokens-by-size")
-    crowded = sized.where(F.col("docs") > MOST_PAIRED).select("doc_id").distinct()
-    parts = _sharing(_parts(firsts.join(crowded, "doc_id", "left_semi")), "shared-parts", hub=F.min("doc_id"))
+    # Stored, so that Spark knows whether the ids are few enough to send to the texts.
+    crowded = stored(sized.where(F.col("docs") > MOST_PAIRED).select("doc_id").distinct(), "crowded-documents")
+    parts = parts_of(crowded).select("doc_id", "size", F.col("size").alias("rest"), F.explode("parts").alias("token"))
+    parts = _sharing(parts, "shared-parts", hub=F.min("doc_id"))
     many = parts.where(F.col("docs") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
 
-    pairs = _pairs(tokens, percent).union(_pairs(sized, percent)).union(_pairs(parts, percent)).distinct()
+    pairs = stored(_pairs(tokens, percent).union(_pairs(sized, percent)).union(_pairs(parts, percent)).distinct(), "candidate-pairs")
+    # Details take much room, so only those of documents in pairs are sent about.
     details = ["size", "second", "third", "class", "bits", "next_bits"]
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    paired = stored(sets.select("doc_id", *details).join(paired, "doc_id", "left_semi"), "paired-sets")
     for side in ("a", "b"):
-        pairs = pairs.join(firsts.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in details)), side)
+        pairs = pairs.join(paired.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in details)), side)
     bits = [F.when(F.col(f"{x}_class") < F.col(f"{y}_class"), F.col(f"{x}_next_bits")).otherwise(F.col(f"{x}_bits")) for x, y in ("ab", "ba")]
     differing = F.aggregate(F.zip_with(*bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     close = (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
@@ -242,6 +232,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     heat = token_heat(docs, words)
 
+    def all_parts(tokens: np.ndarray) -> np.ndarray:
+        """The set's parts in its own size class and the next."""
+        if not len(tokens):
+            return np.zeros(0, np.int64)
+        kind = size_class(len(tokens), percent)
+        return np.concatenate([set_parts(tokens, kind + more, percent) for more in (0, 1)]).astype(np.int64)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = word_sets(*packed(batch.column("text")), words)
@@ -256,16 +253,23 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                 pa.array(each(lambda s, _: first_tokens(s, heat, percent, 1)), pa.list_(pa.int64())),
                 *(pa.array([first_tokens(s, heat, percent, k).astype(np.int32) if len(s) else [] for s in sets], pa.list_(pa.int32())) for k in (2, 3)),
                 *(pa.array(each(lambda s, c: bitmap(s, c + more, percent)), pa.list_(pa.int64())) for more in (0, 1)),
-                *(_lists([set_parts(s, c + more, percent) for s, c in zip(sets, kinds)]) for more in (0, 1)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits", "parts", "next_parts"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "check", "class", "tokens", "second", "third", "bits", "next_bits"])
 
-    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>, parts array<int>, next_parts array<int>"
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = word_sets(*packed(batch.column("text")), words)
+            parts = pa.array([all_parts(s) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), parts], ["doc_id", "size", "parts"])
+
+    schema = "doc_id long, size long, key long, check long, class int, tokens array<long>, second array<int>, third array<int>, bits array<long>, next_bits array<long>"
     described = stored(docs.mapInArrow(describe, schema), "word-sets")
     equal = stored(described.where("size > 0").groupBy("size", "key", "check").agg(F.min("doc_id").alias("first")), "distinct-sets")
-    firsts = described.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    groups = components(_candidates(firsts, percent))
+    def parts_of(crowded: DataFrame) -> DataFrame:
+        return docs.join(crowded, "doc_id", "left_semi").mapInArrow(split, "doc_id long, size long, parts array<long>")
+
+    groups = components(_candidates(described, equal.select(F.col("first").alias("doc_id")), parts_of, percent))
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("slices"), F.count("*").alias("n"))
     groups = stored(groups.join(sizes, "component"), "candidate-groups")
