@@ -3,9 +3,9 @@
 Two sets with a high Jaccard similarity must share one of their first tokens under
 any fixed order of all tokens. Three orders are used. All put rare tokens first, by a
 fixed-size count sketch of the corpus, and break ties by different hashes. The first
-order finds candidates: documents that share a token among their first ones. The
-other two orders then drop pairs that share no first token there, and a bitmap of each
-set drops pairs that differ in too many bits. What remains is grouped, and the groups'
+order finds candidates: documents that share a token among their first ones. A
+bitmap of each set then drops pairs that differ in too many bits, and the other two
+orders drop pairs that share no first token there. What remains is grouped, and the groups'
 whole sets are compared exactly.
 
 A token that very many documents share doesn't give all their pairs. Its documents are
@@ -209,16 +209,21 @@ def _candidates(sets: DataFrame, firsts: DataFrame, parts_of: Callable[[DataFram
     many = parts.where(F.col("docs") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
 
     pairs = stored(_pairs(tokens, percent).union(_pairs(sized, percent)).union(_pairs(parts, percent)).distinct(), "candidate-pairs")
-    # Details take much room, so only those of documents in pairs are sent about.
-    details = ["size", "second", "third", "class", "bits", "next_bits"]
+    # Details take much room: only those of documents in pairs are sent about, the smallest first.
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    paired = stored(sets.select("doc_id", *details).join(paired, "doc_id", "left_semi"), "paired-sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(paired.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in details)), side)
+    paired = stored(sets.select("doc_id", "size", "second", "third", "class", "bits", "next_bits").join(paired, "doc_id", "left_semi"), "paired-sets")
+
+    def detailed(pairs: DataFrame, *details: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(paired.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in details)), side)
+        return pairs
+
     bits = [F.when(F.col(f"{x}_class") < F.col(f"{y}_class"), F.col(f"{x}_next_bits")).otherwise(F.col(f"{x}_bits")) for x, y in ("ab", "ba")]
     differing = F.aggregate(F.zip_with(*bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     close = (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
-    return pairs.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third") & close).select("a", "b").union(many)
+    pairs = stored(detailed(pairs, "size", "class", "bits", "next_bits").where(close).select("a", "b"), "close-pairs")
+    shared = F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")
+    return detailed(pairs, "second", "third").where(shared).select("a", "b").union(many)
 
 
 def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
