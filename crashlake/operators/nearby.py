@@ -71,8 +71,9 @@ def nearest_join(places: DataFrame, targets: DataFrame) -> DataFrame:
     pairs = places.sparkSession.createDataFrame([(0, 0)], "a_cell long, b_cell long")
     for bits in LEVELS:
         a, b = (_boxes(sides[side], side, bits) for side in "ab")
-        pairs = pairs.select(F.col("a_cell").alias("a_parent"), F.col("b_cell").alias("b_parent")).join(a, "a_parent").join(b, "b_parent")
-        pairs = pairs.select("a_cell", "b_cell", _bound("low").alias("low"), F.min(_bound("high")).over(Window.partitionBy("a_cell")).alias("least"))
+        pairs = pairs.select(F.col("a_cell").alias("a_parent"), F.col("b_cell").alias("b_parent")).join(b, "b_parent").join(a, "a_parent")
+        # All pairs of a cell are where its parent was joined, so they aren't sent again.
+        pairs = pairs.select("a_cell", "b_cell", _bound("low").alias("low"), F.min(_bound("high")).over(Window.partitionBy("a_parent", "a_cell")).alias("least"))
         # The bounds are rounded; the small allowance keeps ties.
         pairs = pairs.where(F.col("low") <= F.col("least") * (1 + 1e-12)).select("a_cell", "b_cell").checkpoint()
 
@@ -89,7 +90,7 @@ def infer_boroughs(kept: DataFrame) -> DataFrame:
     ``kept`` holds the raw record that each incident keeps. neighbour_id and borough are
     NULL where the incident has no usable position or nobody has a borough.
     """
-    located = with_position(kept).select("collision_id", "y", "x", known_borough().alias("borough"))
+    located = with_position(kept).select("collision_id", "y", "x", known_borough().alias("borough")).checkpoint()
     targets = located.where("borough is not null").select("y", "x", F.struct("collision_id", "borough").alias("target"))
     lost = located.where("borough is null").drop("borough")
     found = lost.join(nearest_join(lost, targets), ["y", "x"], "left")
