@@ -102,19 +102,19 @@ def secondary_crashes(kept: DataFrame, minutes: int = 60, reach: int = 4500) ->
     degree of latitude, with how many they follow and the latest of those.
 
     Incidents of one position and minute are reduced to one row first, so a crossing with
-    very many of them stays small. Each row is then sent to the cells around it and to
-    the period after its own, where later incidents look for it.
+    very many of them stays small. Each row is then sent to all cells of space and time
+    that it can reach, where later incidents look for it. Cells are four times as wide as
+    the reach, so most rows go to few of them.
     """
     time = (F.unix_date(F.to_date("event_ts")) * 1440 + F.hour("event_ts") * 60 + F.minute("event_ts")).cast("long")
     located = with_position(kept).where("y is not null").select("collision_id", "event_ts", "y", "x", time.alias("minute")).checkpoint()
     spots = located.groupBy("y", "x", "minute").agg(F.count("*").alias("incidents"), F.min("collision_id").alias("first_id"))
     width = reach * PER_Y // PER_X + 1
-    spots = spots.withColumns({"row": F.floor(F.col("y") / reach), "column": F.floor(F.col("x") / width), "period": F.floor(F.col("minute") / minutes)})
-
-    step = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    earlier = spots.select(*(F.col(c).alias(f"earlier_{c}") for c in ("y", "x", "minute")), "incidents", "first_id", "row", "column", "period")
-    for name, steps in (("row", step), ("column", step), ("period", F.array(F.lit(0), F.lit(1)))):
-        earlier = earlier.withColumn("step", F.explode(steps)).withColumn(name, F.col(name) + F.col("step")).drop("step")
+    earlier = spots.select(*(F.col(c).alias(f"earlier_{c}") for c in ("y", "x", "minute")), "incidents", "first_id")
+    for name, axis, back, ahead in (("row", "y", reach, reach), ("column", "x", width, width), ("period", "minute", 0, minutes)):
+        size, at = 4 * ahead, F.col(f"earlier_{axis}")
+        spots = spots.withColumn(name, F.floor(F.col(axis) / size))
+        earlier = earlier.withColumn(name, F.explode(F.sequence(F.floor((at - back) / size), F.floor((at + ahead) / size))))
     after = F.col("minute") - F.col("earlier_minute")
     dy, dx = ((F.col(c) - F.col(f"earlier_{c}")) * w for c, w in (("y", PER_Y), ("x", PER_X)))
     found = (
