@@ -250,7 +250,7 @@ def publish_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("value"),
     )
     wh = Warehouse.for_dataset(spark, data_dir)
-    msgs.select("value").write.mode("overwrite").text(wh.path("topic_incident_messages"))
+    msgs.select("value").write.mode("overwrite").text(wh.path("topic_incident_messages"), compression="gzip")
     return msgs
 
 
