@@ -1,80 +1,116 @@
 """Find all pairs of embeddings whose cosine reaches a threshold, and their groups.
 
-Unit vectors with cosine c lie at the squared distance 2 - 2c. After a random
-rotation the coordinates are split into blocks; if every block of a pair exceeded
-its share of that distance, the sum would too. A pair is therefore near in at least
-one block, and a range join per block finds it there: vectors are put in the cell of
-their nearest pivot, and also visit the cells that hold something within the block's
-budget. The full cosine then decides. Large cells are joined slice by slice.
+Pivots and cells separate little in many dimensions: most vectors would visit most
+cells, each time as a copy that is sent and written. Here distinct vectors are packed
+once into slices, and tasks read pairs of slices from where they are stored. Disk use
+follows the input; the comparisons are all pairs of distinct vectors, as matrix products.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm.folds import hash_order
 from crashlake.llm.graph import Forest, components
 from crashlake.llm.storage import read_table, stored
 
-BLOCK_WIDTH = 16
-#: Room for rounding in every comparison of distances that must not miss a pair.
-SLACK = 1e-6
+#: Slices of very long vectors hold fewer rows.
+SLICE_BYTES = 4 << 20
+#: Small files let many tasks share the pairs of slices.
+SLICES_PER_FILE = 2
 
 
-def rotation(width: int) -> np.ndarray:
-    """The same random rotation in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))
-    return q * np.sign(np.diag(r))
-
-
-def unit_rows(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), float)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def block_bounds(width: int) -> list[tuple[int, int]]:
-    cuts = np.linspace(0, width, max(1, round(width / BLOCK_WIDTH)) + 1).astype(int)
-    return list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-
-
 def _usable() -> Column:
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.col("embedding").isNotNull() & fine & F.exists("embedding", lambda x: x != 0)
 
 
-def linked_pairs(unit: np.ndarray, home: np.ndarray, left: np.ndarray, right: np.ndarray, block: int, cosine: float, tile: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a row in ``left`` and one in ``right`` (each pair once, also where both
-    are the same rows) that are near in ``block``, in no earlier block, and linked."""
-    bounds = block_bounds(unit.shape[1])
-    turned = unit @ rotation(unit.shape[1])
-    budget = np.array([(2 - 2 * cosine) * (b - a) / unit.shape[1] for a, b in bounds]) + SLACK
-    a, b = bounds[block]
-    part = turned[:, a:b].astype(np.float32)
-    square = (part * part).sum(axis=1)
+def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float, tile: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs of a row in ``left`` and one in ``right``, each pair once, also where
+    both are the same rows. Single precision finds them and double precision decides."""
     same = left is right
+    rough = cosine - (left.shape[1] + 8) * 2.0**-23
+    a, b = left.astype(np.float32), right.astype(np.float32)
     for start in range(0, len(left), tile):
-        rows = left[start : start + tile]
-        others = right[start:] if same else right
-        half = square[rows][:, None] / 2 - part[rows] @ part[others].T
-        i, j = np.nonzero(half <= (budget[block] + 1e-4 - square[others]) / 2)
-        i, j = rows[i], others[j]
-        fit = (home[i] | home[j]) & ((i < j) if same else True)
-        i, j = i[fit], j[fit]
-        for s in range(0, len(i), 1 << 17):
-            x, y = i[s : s + (1 << 17)], j[s : s + (1 << 17)]
-            near = np.stack([((turned[x, p:q] - turned[y, p:q]) ** 2).sum(axis=1) for p, q in bounds[: block + 1]], axis=1) <= budget[: block + 1]
-            mine = near[:, -1] & ~near[:, :-1].any(axis=1)
-            x, y = x[mine], y[mine]
-            yes = (unit[x] * unit[y]).sum(axis=1) >= cosine
+        first = start if same else 0
+        near = np.flatnonzero(a[start : start + tile] @ b[first:].T >= rough)
+        i, j = near // (len(b) - first) + start, near % (len(b) - first) + first
+        if same:
+            i, j = i[i < j], j[i < j]
+        for s in range(0, len(i), 1 << 14):
+            x, y = i[s : s + (1 << 14)], j[s : s + (1 << 14)]
+            yes = (left[x] * right[y]).sum(axis=1) >= cosine
             yield x[yes], y[yes]
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9, slice_rows: int = 32768, most_pivots: int = 64) -> DataFrame:
+def packed_slices(distinct: DataFrame, slice_rows: int) -> DataFrame:
+    """Rows of vec_id, copies and embedding, many to a row: width and the three columns
+    as little-endian numbers. All vectors of a slice have the same width."""
+    kind = "<f4" if dict(distinct.dtypes)["embedding"] == "array<float>" else "<f8"
+
+    def packed(width: int, rows: pa.Table) -> pa.RecordBatch:
+        values = rows.column("embedding").combine_chunks().flatten().to_numpy().astype(kind)
+        numbers = [rows.column(c).to_numpy().astype("<i8") for c in ("vec_id", "copies")]
+        columns = [pa.array([width], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in (*numbers, values))]
+        return pa.RecordBatch.from_arrays(columns, ["width", "vec_ids", "copies", "vectors"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, pa.Table] = {}
+        for batch in batches:
+            widths = pc.list_value_length(batch.column("embedding"))
+            for width in widths.unique().to_pylist():
+                rows = pa.Table.from_batches([batch.filter(pc.equal(widths, width))])
+                rows = pa.concat_tables([waiting[width], rows]) if width in waiting else rows
+                most = max(1, min(slice_rows, SLICE_BYTES // (width * np.dtype(kind).itemsize)))
+                while rows.num_rows >= most:
+                    yield packed(width, rows.slice(0, most))
+                    rows = rows.slice(most)
+                waiting[width] = rows
+        yield from (packed(width, rows) for width, rows in waiting.items() if rows.num_rows)
+
+    slices = distinct.select("vec_id", "copies", "embedding").mapInArrow(pack, "width int, vec_ids binary, copies binary, vectors binary")
+    return slices.select(F.monotonically_increasing_id().alias("slice"), "*", F.lit(kind).alias("kind"))
+
+
+def slice_links(slices: DataFrame, cosine: float) -> DataFrame:
+    """Links within every pair of stored slices: vec_id, its number of links there, and
+    the smallest vec_id that it reaches there."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (row for batch in batches for row in batch.to_pylist()):
+            same = pair["slice"] == pair["other_slice"]
+            sides = [""] if same else ["", "other_"]
+            ids, copies = (np.concatenate([np.frombuffer(pair[s + c], "<i8") for s in sides]) for c in ("vec_ids", "copies"))
+            units = [unit_rows(np.frombuffer(pair[s + "vectors"], pair["kind"]).reshape(-1, pair["width"]).astype(float)) for s in sides]
+            order = np.argsort(ids, kind="stable")
+            place = np.argsort(order)  # a group is known by its first row, so rows go by vec_id
+            ids, copies = ids[order], copies[order]
+            links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+            for i, j in linked_pairs(units[0], units[-1], cosine):
+                i, j = place[i], place[j if same else j + len(units[0])]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                by_row = np.argsort(i, kind="stable")
+                for own, group in zip(*_groups(i[by_row], j[by_row])):
+                    forest.join(np.append(group, own))
+            linked = np.flatnonzero(links)
+            yield pa.RecordBatch.from_pydict({"vec_id": ids[linked], "links": links[linked], "root": ids[forest.roots(linked)]})
+
+    others = slices.select(*(F.col(c).alias(f"other_{c}") for c in ("slice", "width", "vec_ids", "copies", "vectors")))
+    # This join reads both sides where they are stored: nothing is shuffled or broadcast.
+    pairs = slices.join(others.hint("shuffle_replicate_nl"), (F.col("width") == F.col("other_width")) & (F.col("slice") <= F.col("other_slice")))
+    return pairs.drop("other_width").mapInArrow(link, "vec_id long, links long, root long")
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.9, slice_rows: int = 4096) -> DataFrame:
     """Links and groups of near-equal vectors.
 
     Takes vec_id and embedding. Returns one row per input row: vec_id, n_links (other
@@ -84,76 +120,23 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, slice_rows: int = 3276
     different lengths don't link. Equal vectors are compared once, for all copies. Rows
     that repeat a vec_id each count as a vector of their own.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    usable = vectors.where(_usable())
-    distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    total = distinct.count()
-    sample = distinct.orderBy(hash_order(F.col("vec_id"))).limit(min(most_pivots, math.ceil(total / slice_rows))).select("embedding").toArrow()
-    pivots: dict[int, np.ndarray] = {}
-    for v in sample.column("embedding").to_pylist():
-        pivots.setdefault(len(v), []).append(v)
-    pivots = {width: unit_rows(pa.array(v)) @ rotation(width) for width, v in pivots.items()}
-    cell_schema = "width int, block int, cell int, home boolean, vec_id long, copies long, embedding array<double>"
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            widths = np.array([len(v) for v in batch.column("embedding").to_pylist()])
-            for width in np.unique(widths).tolist():
-                rows = batch.take(pa.array(np.flatnonzero(widths == width)))
-                turned = unit_rows(rows.column("embedding")) @ rotation(width)
-                centers = pivots.get(width, np.zeros((1, width)))
-                for block, (a, b) in enumerate(block_bounds(width)):
-                    away = ((turned[:, None, a:b] - centers[None, :, a:b]) ** 2).sum(axis=2)
-                    own = away.argmin(axis=1)
-                    apart = np.sqrt(((centers[own, None, a:b] - centers[None, :, a:b]) ** 2).sum(axis=2))
-                    reach = math.sqrt((2 - 2 * cosine) * (b - a) / width + SLACK) + SLACK
-                    # A pair of two cells meets in the one with the smaller number.
-                    visits = (away - away.min(axis=1, keepdims=True) <= 2 * reach * apart + SLACK) & (np.arange(len(centers)) <= own[:, None])
-                    row, cell = np.nonzero(visits)
-                    kept = rows.take(pa.array(row))
-                    flat = [pa.array(np.full(len(row), v, np.int32)) for v in (width, block)]
-                    columns = [*flat, pa.array(cell.astype(np.int32)), pa.array(cell == own[row]), *(kept.column(c) for c in ("vec_id", "copies", "embedding"))]
-                    yield pa.RecordBatch.from_arrays(columns, ["width", "block", "cell", "home", "vec_id", "copies", "embedding"])
-
-    placed = stored(distinct.select("vec_id", "copies", "embedding").mapInArrow(cells, cell_schema), "cells")
-    key = ["width", "block", "cell"]
-    slices = placed.groupBy(*key).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    tiles = (
-        placed.join(F.broadcast(slices), key)  # at most most_pivots rows per block
-        .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")))
-        .withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)")))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    )
-
-    def link(key: tuple, table: pa.Table) -> pa.Table:
-        block, low, high = (k.as_py() for k in (key[1], key[3], key[4]))
-        ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-        order = np.argsort(ids)
-        unit = unit_rows(table.column("embedding"))[order]
-        ids, copies, home = ids[order], copies[order], table.column("home").to_numpy()[order]
-        side = table.column("slice").to_numpy()[order]
-        left = np.flatnonzero(side == low)
-        right = left if low == high else np.flatnonzero(side == high)
-        links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-        for i, j in linked_pairs(unit, home, left, right, block, cosine):
-            np.add.at(links, i, copies[j])
-            np.add.at(links, j, copies[i])
-            by_row = np.argsort(i, kind="stable")
-            for own, group in zip(*_groups(i[by_row], j[by_row])):
-                forest.join(np.append(group, own))
-        linked = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[linked], "links": links[linked], "root": ids[forest.roots(linked)]})
-
-    found = stored(tiles.groupBy(*key, "low", "high").applyInArrow(link, "vec_id long, links long, root long"), "vector-links")
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>"))
+    # Copies are known by a digest, so that whole vectors are sent only once.
+    usable = vectors.where(_usable()).withColumn("digest", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
+    copies = [F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")]
+    distinct = usable.groupBy("digest").agg(*copies, F.any_value("embedding").alias("embedding"))
+    slices = stored(packed_slices(distinct, slice_rows), "vector-slices", rows_per_file=SLICES_PER_FILE)
+    found = stored(slice_links(slices, cosine), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select("vec_id", "root"))
-    known = stored(
-        distinct.join(counts, "vec_id", "left")
+    known = (
+        usable.groupBy("digest").agg(*copies)
+        .join(counts, "vec_id", "left")
         .join(groups, F.col("vec_id") == F.col("node"), "left")
-        .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")),
-        "linked-vectors",
+        .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     )
-    linked = usable.join(known, "embedding").select("vec_id", "n_links", "component_id")
+    linked = usable.select("vec_id", "digest").join(known, "digest").select("vec_id", "n_links", "component_id")
     alone = vectors.where(~_usable())
     return linked.union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

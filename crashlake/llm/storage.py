@@ -36,14 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back. This cuts lineage, so
     a lost executor costs a task and not a recomputation, and it tells the
-    planner the true size of small tables."""
+    planner the true size of small tables. ``rows_per_file`` (0: any number) lets
+    many tasks share a table of few large rows."""
     spark = df.sparkSession
     path = posixpath.join(shared_dir(spark), "crashlake-llm", f"{name}-{uuid.uuid4().hex}")
     schema = df.schema
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashlake.llm import jaccard
+from crashlake.llm import jaccard, near_vectors
 from crashlake.llm.graph import components
 from crashlake.llm.jaccard import join_similar
 from crashlake.llm.near_vectors import link_vectors
 from crashlake.llm.nearest import nearest_rows
 from crashlake.llm.repeats import remove_repeats
+from crashlake.llm.storage import stored
 
 
 def groups_of(names, linked):
@@ -100,6 +101,16 @@ def test_near_vectors_equal_brute_force(vectors):
     assert got == {r.vec_id: want.get(r.vec_id, (0, r.vec_id, True)) for r in vectors.collect()}
 
 
+def test_slices_of_vectors_are_compared_without_sending_them_again(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(random.normal(size=(200, 8)))]
+    distinct = spark.createDataFrame(rows, "vec_id long, copies long, embedding array<float>")
+    slices = stored(near_vectors.packed_slices(distinct, 10), "slices", rows_per_file=2)
+    assert sum(len(r.vec_ids) // 8 for r in slices.collect()) == 200
+    plan = near_vectors.slice_links(slices, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_nearest_vectors_equal_brute_force(vectors):
     got = nearest_rows(vectors, F.col("vec_id") % 10 == 0, k=4, shard_rows=30, query_rows=7).collect()
     usable = {r.vec_id: np.floor(256 * np.array(r.embedding + [0.0] * (32 - len(r.embedding)))) for r in vectors.where("vec_id not in (200, 203, 204, 205)").collect()}
