@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.text_arrays import lowered_codes, packed, slices, spans, word_hashes
 
+#: Bytes of text tokenized together: work arrays take many times as much.
+TEXTS_AT_ONCE = 512 << 10
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 _MARK = np.array([33 <= i < 127 and not chr(i).isalnum() for i in range(256)])
@@ -137,6 +139,19 @@ def tokenizer_of(path: str) -> PieceTokenizer:
     return _tokenizers[path]
 
 
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, limit=TEXTS_AT_ONCE):
+        ids, counts = tokenizer_of(tokenizer_path).encode(*packed(batch.column("text")))
+        ends = np.cumsum(counts)
+        ids = np.insert(ids, ends, end_id).astype(kind)
+        counts = counts + 1
+        bounds = np.concatenate([[0], np.cumsum(counts) * ids.itemsize])
+        raw = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(counts, pa.int64()), raw.cast(pa.binary())], ["doc_id", "n_tokens", "ids"]
+        )
+
+
 def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u4") -> DataFrame:
     """Each document's ids with ``end_id`` after the last one.
 
@@ -145,18 +160,5 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u
     only the end id. An added token of the file, such as <|endoftext|>, keeps its one
     id inside a text.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids, counts = tokenizer_of(tokenizer_path).encode(*packed(batch.column("text")))
-            ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id).astype(kind)
-            counts = counts + 1
-            bounds = np.concatenate([[0], np.cumsum(counts) * ids.itemsize])
-            raw = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), raw.cast(pa.binary())], ["doc_id", "n_tokens", "ids"]
-            )
-
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return narrow.mapInArrow(lambda batches: encoded(batches, tokenizer_path, end_id, kind), "doc_id long, n_tokens long, ids binary")

@@ -4,11 +4,13 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from crashlake.llm import tokens
 from crashlake.llm.packing import best_fit_plan, pack_documents
 from crashlake.llm.token_counts import BLOCK, WORD_START, TrieCounter, count_tokens, vocabulary_scores
 from crashlake.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
@@ -119,3 +121,15 @@ def test_long_words_are_counted_whole(tokenizer_dir):
     words, tokens = TrieCounter(scores).count(data, offsets)
     assert words.tolist() == [1, 4, 0, 1, 2]
     assert tokens.tolist() == [sum(best_split(w, scores) for w in t.encode().split()) for t in texts]
+
+
+def test_texts_are_tokenized_in_small_parts(tokenizer_dir, monkeypatch):
+    path, sizes = os.path.join(tokenizer_dir, "word_bpe_49k.json"), []
+    tokenizer = tokens.PieceTokenizer(path, slots=1 << 10)
+    encode = tokenizer.encode
+    monkeypatch.setattr(tokenizer, "encode", lambda data, offsets: (sizes.append(len(data)), encode(data, offsets))[1])
+    monkeypatch.setattr(tokens, "tokenizer_of", lambda _: tokenizer)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["some words " * 5000] * 40})
+    found = [n for part in tokens.encoded(iter([batch]), path, 1, "<u4") for n in part.column("n_tokens").to_pylist()]
+    assert len(found) == 40 and len(set(found)) == 1
+    assert sum(sizes) == 40 * 55_000 and max(sizes) < 600_000
