@@ -180,3 +180,13 @@ def test_poll_stream_equals_the_batch_job(spark, small_dir, tmp_path):
     batch = ingest_api_pages(spark, os.path.join(os.path.dirname(small_dir), "sf0.01"))
     assert wh.read(PS.INCIDENTS).select("batch_id").distinct().count() == 2
     assert spark_rows(stored) == spark_rows(batch)
+
+
+def test_a_batch_in_memory_keeps_only_values_that_do_not_decode(spark):
+    at = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    # Made-up messages: two that decode, one cut short, one count sent as text and one empty.
+    values = [b'{"incident_id": "a"}', b"{}", b'{"incident_id": ', b'{"number_of_persons_injured": "2"}', None]
+    topic = spark.createDataFrame([(0, i, at, "t", None, v) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    rows = SS.decoded_batch(topic).orderBy("kafka_offset").collect()
+    assert [r._decodes for r in rows] == [True, True, False, False, False]
+    assert [r.msg_value and bytes(r.msg_value) for r in rows] == [None, None, *values[2:]]
