@@ -31,7 +31,7 @@ from crashlake.llm.tokens import PieceTokenizer, piece_starts
 RANGE_BYTES = 1 << 20
 FAN_IN = 8
 #: Slices of documents that share one list of counts.
-BLOCK_SLICES = 8
+BLOCK_SLICES = 32
 #: Links written out one by one; larger groups are counted by distinct ids first.
 MOST_LINKS = 64
 

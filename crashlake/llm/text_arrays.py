@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+#: Bytes of text worked on at once: work arrays take 50 to 100 times as much.
+SLICE_BYTES = 512 << 10
 
 
 def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

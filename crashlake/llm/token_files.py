@@ -26,6 +26,8 @@ from crashlake.llm.text_arrays import slices
 from crashlake.llm.tokens import token_ids
 
 BLOCK_SCHEMA = "part int, block int, first_token long, tokens long, doc_ids binary, lengths binary, control binary, data binary"
+#: Bytes of ids in a block of a file.
+BLOCK_BYTES = 2 << 20
 #: Bytes of each of the four values that a control byte describes.
 VALUE_BYTES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -55,7 +57,7 @@ def decode_values(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _id_counts(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for batch in slices(batches, "ids"):
+    for batch in slices(batches, "ids", BLOCK_BYTES):
         found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
         if len(found) > len(total):
             total, found = found, total
@@ -82,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(slices(batches, "ids")):
+        for number, batch in enumerate(slices(batches, "ids", BLOCK_BYTES)):
             ranks = rank_of[np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)]
             control, data = encode_values(ranks)
             doc_ids, lengths = (batch.column(c).to_numpy(zero_copy_only=False).astype("<i8").tobytes() for c in ("doc_id", "n_tokens"))

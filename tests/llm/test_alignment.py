@@ -2,13 +2,17 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from crashlake.llm import alignment
 from crashlake.llm.alignment import Fragment, Tokens, align_tokens
 
 
@@ -78,3 +82,21 @@ def test_fragments_compose_in_any_bracketing():
             k = random.randrange(len(parts) - 1)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         assert [x.tolist() for x in parts[0].whole()] == want
+
+
+def test_working_memory_is_a_small_part_of_an_executor(monkeypatch, paths):
+    monkeypatch.setattr(alignment.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    random.seed(2)
+    words = ["".join(random.choices("aeioubdklmnrst", k=random.randint(1, 7))) for _ in range(500)]
+    texts = [" " + " ".join(random.choices(words, k=400)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    align = alignment._short_texts(tuple(paths), True)
+    list(align(iter([batch.slice(0, 300)])))
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in align(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 100 << 20
