@@ -1,8 +1,10 @@
 """Duplicate finders and vector search against brute force over made-up rows."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from crashlake.llm.near_vectors import link_vectors
 from crashlake.llm.nearest import nearest_rows
 from crashlake.llm.repeats import remove_repeats
 from crashlake.llm.storage import stored
+from crashlake.llm.text_arrays import packed, slices
 
 
 def groups_of(names, linked):
@@ -138,3 +141,17 @@ def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
+
+
+def test_ngram_sets_need_little_working_memory():
+    texts = [" ".join(str(k * 7919 % 99991) for k in range(i, i + 400)) for i in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    jaccard.word_sets(*packed(batch.column("text")[:10]), 5)
+    tracemalloc.start()
+    try:
+        sizes = [len(s) for part in slices([batch]) for s in jaccard.word_sets(*packed(part.column("text")), 5)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [396] * len(texts)
+    assert peak < 32 << 20, peak >> 20
