@@ -211,7 +211,7 @@ def _repeats(docs: DataFrame, length: int, task_rows: int, segment: int) -> Data
             ids = names[row[order[new]]]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(key[order[new]].view(np.int64)), pa.array(count, pa.int64())], ["doc_id", "anchor", "n"])
 
-    found = docs.mapInArrow(find, "doc_id long, anchor long, n long")
+    found = docs.select("doc_id", "text").mapInArrow(find, "doc_id long, anchor long, n long")
     shared = found.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
     shared = found.select("doc_id", "anchor").join(shared, "anchor")
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", F.ceil(F.col("total") / task_rows).alias("slices"))).alias("wanted"))
@@ -298,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROW
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
     kept_columns = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.schema[2:])
     nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
-    found = _repeats(docs.select("doc_id", "text"), length, task_rows, segment).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = _repeats(docs, length, task_rows, segment).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -318,7 +318,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = TASK_ROW
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept", "text", *keep])
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text string" + kept_columns
-    # Both joins deal out the same documents, so Spark sends their texts only once.
+    # Both joins deal out the same documents with the same columns, so Spark sends their texts only once.
     nameless = nameless.select("*", *(F.lit(None).cast("array<long>").alias(c) for c in ("starts", "ends")))
     return docs.join(found, "doc_id", "left").mapInArrow(cut, schema).union(nameless.mapInArrow(cut, schema))
 

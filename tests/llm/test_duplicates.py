@@ -16,6 +16,7 @@ from crashlake.llm.nearest import nearest_rows
 from crashlake.llm.repeats import remove_repeats
 from crashlake.llm.storage import stored
 from crashlake.llm.text_arrays import packed, slices
+from ..oracle import plan_text
 
 
 def groups_of(names, linked):
@@ -72,6 +73,19 @@ def test_repeats_equal_brute_force(documents, task_rows, segment):
     assert got == want
 
 
+def test_texts_are_sent_once_beside_kept_columns(spark, documents):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = plan_text(remove_repeats(stored(documents.select("doc_id", "text", "lang"), "texts"), keep=["lang"]))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+, lang#\w+\]", plan), plan
+
+
 def test_one_byte_repeated_for_megabytes(spark):
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("repeat('a', 5000000)").alias("text"))
     row = remove_repeats(docs).first()
